@@ -27,7 +27,12 @@ def distinct_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 
 def log_parts(spark: SparkSession, tables_dir: str) -> cases.EventLogParts:
     """Lazy plan of the stage-one log and its intermediate stages."""
-    src = distinct_sources(spark, tables_dir)
+    return log_parts_of_tables(load_catalogue(spark, tables_dir, preset.EVENT_TABLES))
+
+
+def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
+    """The stage-one log of the nine event tables given as DataFrames, as delivered."""
+    src = events.distinct_sources(tables)
     notice_events = events.extract_events(
         events.filter_in(src[preset.NOTICES], preset.COHORT_FILTERS),
         "data_pubblicazione",
