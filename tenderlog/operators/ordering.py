@@ -44,10 +44,14 @@ def index_within_group(
     counts = pieces.groupBy("_piece", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_piece", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        F.col("_piece").alias("_o_piece"),
+        F.col(group).alias("_o_group"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # Null-safe on the group, so rows with a null group are numbered as one group.
+    cond = (F.col("_piece") == F.col("_o_piece")) & F.col(group).eqNullSafe(F.col("_o_group"))
     return (
-        local.join(offsets, ["_piece", group])
+        local.join(offsets, cond)
         .withColumn(index_name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_piece", "_local", "_offset")
+        .drop("_piece", "_local", "_offset", "_o_piece", "_o_group")
     )
