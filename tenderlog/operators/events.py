@@ -103,6 +103,44 @@ def extract_events(
     ).where(F.col("event_timestamp").isNotNull())
 
 
+def extract_table_events(
+    df: DataFrame,
+    columns: list[tuple[str, str]],
+    case_col: str = preset.CASE_COL,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """All events of one lifecycle table, one scan for all its time columns.
+
+    ``columns`` pairs each time column with its activity.  Rows with no
+    readable time at all are dropped first; that filter only reads the row's
+    own columns, so Spark applies it before the deduplication shuffle.
+    """
+    if len(columns) == 1:
+        time_col, activity = columns[0]
+        return extract_events(df, time_col, activity, case_col=case_col, keep=keep)
+    any_time = reduce(lambda a, b: a | b, [parse_event_time(c).isNotNull() for c, _ in columns])
+    pairs = F.array(
+        *[F.struct(F.lit(a).alias("event_name"), parse_event_time(c).alias("event_timestamp")) for c, a in columns]
+    )
+    extra = [F.col(c) for c in (keep or [])]
+    return (
+        df.where(any_time)
+        .select(F.col(case_col).alias("case_id"), F.inline(pairs), *_null_attributes(), *extra)
+        .where(F.col("event_timestamp").isNotNull())
+    )
+
+
+def lifecycle_events(sources: dict[str, DataFrame], keep: list[str] | None = None) -> DataFrame:
+    """Events of every lifecycle table, each table scanned once."""
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, time_col, activity in preset.EVENT_SOURCES:
+        if table != preset.NOTICES:
+            by_table.setdefault(table, []).append((time_col, activity))
+    return union_events(
+        [extract_table_events(sources[t], cols, keep=keep) for t, cols in by_table.items()]
+    )
+
+
 def union_events(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL aligned by name; absent columns become null."""
     if not frames:
@@ -128,13 +166,14 @@ def raw_events(
     With ``notices_filter`` only notice rows passing those conditions give
     notice events; lifecycle events are never filtered here.
     """
-    frames = []
-    for table, time_col, activity in preset.EVENT_SOURCES:
-        df = sources[table]
-        is_notice = table == preset.NOTICES
-        if is_notice and notices_filter is not None:
-            df = filter_in(df, notices_filter)
-        frames.append(extract_events(df, time_col, activity, with_attributes=is_notice, keep=keep))
+    notices = sources[preset.NOTICES]
+    if notices_filter is not None:
+        notices = filter_in(notices, notices_filter)
+    notice_time, notice_activity = [(c, a) for t, c, a in preset.EVENT_SOURCES if t == preset.NOTICES][0]
+    frames = [
+        extract_events(notices, notice_time, notice_activity, with_attributes=True, keep=keep),
+        lifecycle_events(sources, keep=keep),
+    ]
     return union_events(frames)
 
 

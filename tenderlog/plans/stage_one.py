@@ -39,14 +39,7 @@ def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
         preset.START_ACTIVITY,
         with_attributes=True,
     )
-    others = events.union_events(
-        [
-            events.extract_events(src[t], col, name)
-            for t, col, name in preset.EVENT_SOURCES
-            if t != preset.NOTICES
-        ]
-    )
-    return cases.assemble_log(notice_events, others)
+    return cases.assemble_log(notice_events, events.lifecycle_events(src))
 
 
 def clean_tender_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
