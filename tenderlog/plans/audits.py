@@ -216,3 +216,20 @@ def authority_region_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
         & F.col("authority_region").isNotNull()
         & (F.col("notice_region") != F.col("authority_region"))
     ).select("cig", code, "notice_region", "authority_region")
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profiled table and column, each non-null value's share of the column's non-null rows.
+
+    Tables are taken as loaded and cleaned (distinct rows, notices cleaned).
+    Columns: table_name, Column, Value, Frequency (%) rounded half to even to
+    two decimals.
+    """
+    frames = []
+    for name, cols in preset.PROFILED_COLUMNS.items():
+        df = load_table(spark, tables_dir, name)
+        loaded = events.clean_notices(df) if name == preset.NOTICES else dedup_rows(df)
+        frames.append(
+            profile.value_frequencies(loaded, cols).select(F.lit(name).alias("table_name"), "*")
+        )
+    return profile.union_all(frames)

@@ -190,3 +190,35 @@ LIFECYCLE_RULES = [
     ("SUSPENSIONS", "REPRISE"),
     ("CONTRACT_START", "PROGRESS_STATES"),
 ]
+
+# Columns whose value frequencies are profiled, per table (the catalogue's
+# acceptance-test and completion exports both live in contract_ends here).
+PROFILED_COLUMNS = {
+    "tender_notices": [
+        "cig",
+        "oggetto_principale_contratto",
+        "accordo_quadro",
+        "stato",
+        "settore",
+        "cod_tipo_scelta_contraente",
+        "tipo_scelta_contraente",
+        "cod_modalita_realizzazione",
+        "modalita_realizzazione",
+        "sezione_regionale",
+        "anno_pubblicazione",
+        "cpv_division",
+        "flag_prevalente",
+    ],
+    "awards": ["criterio_aggiudicazione"],
+    "contract_ends": [
+        "esito_collaudo",
+        "cod_motivo_risoluzione",
+        "motivo_risoluzione",
+        "cod_motivo_interruzione_anticipata",
+        "motivo_interruzione_anticipata",
+    ],
+    "suspensions": ["descrizione_motivo"],
+    "contracting_authorities": ["natura_giuridica_codice", "natura_giuridica_descrizione"],
+    "subcontracts": ["cod_categoria", "descrizione_categoria"],
+    "variants": ["cod_motivo_variante", "motivo_variante"],
+}
