@@ -25,13 +25,8 @@ def distinct_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
     return events.distinct_sources(load_catalogue(spark, tables_dir, preset.EVENT_TABLES))
 
 
-def log_parts(spark: SparkSession, tables_dir: str) -> cases.EventLogParts:
-    """Lazy plan of the stage-one log and its intermediate stages."""
-    return log_parts_of_tables(load_catalogue(spark, tables_dir, preset.EVENT_TABLES))
-
-
-def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
-    """The stage-one log of the nine event tables given as DataFrames, as delivered."""
+def extracted_events(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """(cohort notice events, lifecycle events) of the nine event tables, as delivered."""
     src = events.distinct_sources(tables)
     notice_events = events.extract_events(
         events.filter_in(src[preset.NOTICES], preset.COHORT_FILTERS),
@@ -39,7 +34,34 @@ def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
         preset.START_ACTIVITY,
         with_attributes=True,
     )
-    return cases.assemble_log(notice_events, events.lifecycle_events(src))
+    return notice_events, events.lifecycle_events(src)
+
+
+def stored_events(spark: SparkSession, tables_dir: str, force: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The extracted events, written once to the shared folder and read back.
+
+    Case selection, the attribute fill and the case lengths all read the
+    events; storing them (narrow rows) means every source is deduplicated
+    exactly once and a lost executor recomputes from here, not from the
+    sources.
+    """
+    base = workspace.table_path(spark, tables_dir, "extracted_events")
+    paths = (f"{base}/notices", f"{base}/lifecycle")
+    if force or not all(workspace.is_complete(spark, p) for p in paths):
+        frames = extracted_events(load_catalogue(spark, tables_dir, preset.EVENT_TABLES))
+        for df, path in zip(frames, paths):
+            df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+
+
+def log_parts(spark: SparkSession, tables_dir: str, force: bool = False) -> cases.EventLogParts:
+    """Plan of the stage-one log and its intermediate stages, over the stored events."""
+    return cases.assemble_log(*stored_events(spark, tables_dir, force=force))
+
+
+def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
+    """The stage-one log of the nine event tables given as DataFrames, as delivered (lazy)."""
+    return cases.assemble_log(*extracted_events(tables))
 
 
 def clean_tender_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +114,7 @@ def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False) ->
         return paths["log"]
     src = distinct_sources(spark, tables_dir)
     events.unreadable_times(src).write.mode("overwrite").parquet(paths["quarantine"])
-    write_event_log(log_parts(spark, tables_dir).log, paths["log"])
+    write_event_log(log_parts(spark, tables_dir, force=force).log, paths["log"])
     stored = read_event_log(spark, paths["log"], dedup=False)
     write_delimited(stored.select("case_id"), paths["case_ids"])
     return paths["log"]
