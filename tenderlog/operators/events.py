@@ -177,6 +177,70 @@ def raw_events(
     return union_events(frames)
 
 
+STAGED_COLUMNS = EVENT_COLUMNS + ["table_name", "column_name", "time_text", "kind"]
+
+
+def classify_times(sources: dict[str, DataFrame], cohort: dict[str, list[str]] | None = None) -> DataFrame:
+    """Every present time value of every source, classified in one pass per source.
+
+    ``kind`` is 'notice' (a readable notice time of a row passing the cohort),
+    'notice_outside_cohort', 'lifecycle' (a readable lifecycle time) or
+    'unreadable' (present text that is not a readable time, from any row).  Rows carry the event columns and
+    the table, column and raw text, so one write holds both the events and the
+    quarantine, and each source is scanned and deduplicated once.
+    """
+    cohort = preset.COHORT_FILTERS if cohort is None else cohort
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, time_col, activity in preset.EVENT_SOURCES:
+        by_table.setdefault(table, []).append((time_col, activity))
+    frames = []
+    for table, cols in by_table.items():
+        df = sources[table]
+        is_notice = table == preset.NOTICES
+        present = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c, _ in cols])
+        items = F.array(
+            *[
+                F.struct(
+                    F.lit(a).alias("event_name"),
+                    parse_event_time(c).alias("event_timestamp"),
+                    F.lit(c).alias("column_name"),
+                    F.col(c).alias("time_text"),
+                )
+                for c, a in cols
+            ]
+        )
+        attrs = [F.col(a) for a in preset.CASE_ATTRIBUTES] if is_notice else _null_attributes()
+        in_cohort = passes(cohort) if is_notice else F.lit(False)
+        readable_kind = (
+            F.when(F.col("_cohort"), F.lit("notice")).otherwise(F.lit("notice_outside_cohort"))
+            if is_notice
+            else F.lit("lifecycle")
+        )
+        kind = F.when(F.col("event_timestamp").isNull(), F.lit("unreadable")).otherwise(readable_kind)
+        frames.append(
+            df.where(present)
+            .select(
+                F.col(preset.CASE_COL).alias("case_id"),
+                F.inline(items),
+                *attrs,
+                in_cohort.alias("_cohort"),
+            )
+            .where(F.col("time_text").isNotNull())
+            .select(
+                "case_id",
+                "event_name",
+                "event_timestamp",
+                *preset.CASE_ATTRIBUTES,
+                F.lit(table).alias("table_name"),
+                "column_name",
+                "time_text",
+                kind.alias("kind"),
+            )
+            .where(F.col("kind").isNotNull())
+        )
+    return union_events(frames)
+
+
 def unreadable_times(sources: dict[str, DataFrame]) -> DataFrame:
     """Quarantine: distinct source rows whose time text is present but unreadable.
 

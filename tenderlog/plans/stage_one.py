@@ -38,20 +38,38 @@ def extracted_events(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
 
 
 def stored_events(spark: SparkSession, tables_dir: str, force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The extracted events, written once to the shared folder and read back.
-
-    Case selection, the attribute fill and the case lengths all read the
-    events; storing them (narrow rows) means every source is deduplicated
-    exactly once and a lost executor recomputes from here, not from the
-    sources.
+    """(cohort notice events, lifecycle events), written once to the shared folder and read back.
+
+    One pass over the sources classifies every present time value as a notice
+    event, a lifecycle event or unreadable text, and writes them as one table
+    partitioned by kind; the unreadable part is the time quarantine.  Case
+    selection, the attribute fill and the case lengths all read the stored
+    events, so every source is scanned and deduplicated exactly once and a
+    lost executor recomputes from here, not from the sources.
     """
-    base = workspace.table_path(spark, tables_dir, "extracted_events")
-    paths = (f"{base}/notices", f"{base}/lifecycle")
-    if force or not all(workspace.is_complete(spark, p) for p in paths):
-        frames = extracted_events(load_catalogue(spark, tables_dir, preset.EVENT_TABLES))
-        for df, path in zip(frames, paths):
-            df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+    path = staged_events_path(spark, tables_dir)
+    if force or not workspace.is_complete(spark, path):
+        src = distinct_sources(spark, tables_dir)
+        events.classify_times(src).write.mode("overwrite").partitionBy("kind").parquet(path)
+    staged = spark.read.parquet(path)
+    cols = events.EVENT_COLUMNS
+    return (
+        staged.where(F.col("kind") == "notice").select(*cols),
+        staged.where(F.col("kind") == "lifecycle").select(*cols),
+    )
+
+
+def staged_events_path(spark: SparkSession, tables_dir: str) -> str:
+    return workspace.table_path(spark, tables_dir, "staged_events")
+
+
+def unreadable_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time quarantine of stage one: table, column, case id and the unreadable text."""
+    stored_events(spark, tables_dir)
+    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    return staged.where(F.col("kind") == "unreadable").select(
+        "table_name", "column_name", "case_id", "time_text"
+    )
 
 
 def log_parts(spark: SparkSession, tables_dir: str, force: bool = False) -> cases.EventLogParts:
@@ -77,43 +95,33 @@ def cohort_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dated event of every tender, one per distinct source row and time column.
 
-    Rows with unreadable time text are written to a quarantine table in the
-    shared folder as a side output.
+    Read from the staged events of stage one (written first when missing),
+    whose 'unreadable' part is the quarantine of unreadable time text.
     """
-    src = distinct_sources(spark, tables_dir)
-    quarantine_unreadable_times(spark, tables_dir, src)
-    return events.raw_events(src).select(*events.EVENT_COLUMNS)
-
-
-def quarantine_unreadable_times(
-    spark: SparkSession, tables_dir: str, src: dict[str, DataFrame] | None = None
-) -> str:
-    """Write distinct source rows with unreadable time text, naming table and column."""
-    src = src or distinct_sources(spark, tables_dir)
-    path = workspace.table_path(spark, tables_dir, "quarantine_unreadable_times")
-    events.unreadable_times(src).write.mode("overwrite").parquet(path)
-    return path
+    stored_events(spark, tables_dir)
+    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    return staged.where(F.col("kind") != "unreadable").select(*events.EVENT_COLUMNS)
 
 
 def stage_one_paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return {
+        "events": staged_events_path(spark, tables_dir),
         "log": workspace.table_path(spark, tables_dir, "event_log"),
         "case_ids": workspace.table_path(spark, tables_dir, "event_log_caseids"),
-        "quarantine": workspace.table_path(spark, tables_dir, "quarantine_unreadable_times"),
     }
 
 
 def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False) -> str:
-    """Build, sort and store the stage-one log; write its case-id list and quarantine.
+    """Build, sort and store the stage-one log and its case-id list.
 
-    Returns the log's path.  A complete earlier run over the same input is
-    reused unless ``force`` is set, which is how later stages resume.
+    The staged events (with the time quarantine as their 'unreadable' part)
+    are written first.  Returns the log's path.  A complete earlier run over
+    the same input is reused unless ``force`` is set, which is how later
+    stages resume.
     """
     paths = stage_one_paths(spark, tables_dir)
     if not force and all(workspace.is_complete(spark, p) for p in paths.values()):
         return paths["log"]
-    src = distinct_sources(spark, tables_dir)
-    events.unreadable_times(src).write.mode("overwrite").parquet(paths["quarantine"])
     write_event_log(log_parts(spark, tables_dir, force=force).log, paths["log"])
     stored = read_event_log(spark, paths["log"], dedup=False)
     write_delimited(stored.select("case_id"), paths["case_ids"])

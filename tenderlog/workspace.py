@@ -35,21 +35,31 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def _fingerprint(tables_dir: str) -> str:
-    """Identify an input folder by its path and, where readable, its files' sizes and times."""
-    h = hashlib.sha1(tables_dir.encode())
-    try:
-        for name in sorted(os.listdir(tables_dir)):
-            st = os.stat(os.path.join(tables_dir, name))
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-    except OSError:
-        pass
+def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Identify an input folder by its path and its files' names, sizes and times.
+
+    Listed through Hadoop's FileSystem API, so it works on any storage Spark
+    reads.  The library version is part of the key, so results stored by
+    another version (possibly in another layout) are never reused.
+    """
+    from tenderlog import __version__
+
+    h = hashlib.sha1(f"{__version__}:{tables_dir}".encode())
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        entries = sorted(
+            (st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path)
+        )
+        for name, size, mtime in entries:
+            h.update(f"{name}:{size}:{mtime}".encode())
     return h.hexdigest()[:16]
 
 
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A stable place in the shared folder for a table derived from ``tables_dir``."""
-    return f"{shared_dir(spark)}/{_fingerprint(tables_dir)}/{name}"
+    return f"{shared_dir(spark)}/{_fingerprint(spark, tables_dir)}/{name}"
 
 
 def run_path(spark: SparkSession, name: str) -> str:
