@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tenderlog import preset, workspace
 from tenderlog.functions import parse_event_time
 from tenderlog.operators import events
+from tenderlog.operators.cases import assemble_log
 from tenderlog.sources.logstore import LOG_SCHEMA, conform_log
 from tenderlog.streaming.tables import KeyedVersions, _exists, read_batches, write_batch
 
@@ -90,6 +91,10 @@ def _arrived(spark: SparkSession, state: str, table: str, upto: int, before: boo
     return df.where(cond).drop("batch_id")
 
 
+def _batch_rows(spark: SparkSession, state: str, table: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{state}/arrivals/{table}/batch_id={batch_id}")
+
+
 # --- the stage-one log kept current -------------------------------------------------
 
 
@@ -104,30 +109,36 @@ def maintain_event_log(
     A late row can therefore change a case's selection, first event, filled
     attributes and length; a tender that stops qualifying keeps no rows.
     """
-    from tenderlog.plans.stage_one import log_parts_of_tables
-
     stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
     versions = KeyedVersions(f"{state}/log", "case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
-        batch = batch.persist()
-        arrivals = _split_tables(batch, columns)
-        for t, df in arrivals.items():
+        # Each table's rows go to the arrivals store first (each write reads only
+        # that table's new files); the rest of the batch reads the stored rows.
+        for t, df in _split_tables(batch, columns).items():
             write_batch(df, f"{state}/arrivals/{t}", batch_id)
+        fresh = {t: _batch_rows(bspark, state, t, batch_id) for t in columns}
         write_batch(
-            events.unreadable_times(events.distinct_sources(arrivals)),
+            events.unreadable_times(events.distinct_sources(fresh)),
             f"{state}/quarantine",
             batch_id,
         )
-        touched = batch.select(F.col(preset.CASE_COL)).distinct()
+        touched = events.union_events([df.select(preset.CASE_COL) for df in fresh.values()]).distinct()
         tenders = {
             t: _arrived(bspark, state, t, batch_id).join(touched, preset.CASE_COL, "left_semi")
             for t in columns
         }
-        log = conform_log(log_parts_of_tables(tenders).log)
-        versions.write(batch_id, touched.withColumnRenamed(preset.CASE_COL, "case_id"), log)
-        batch.unpersist()
+        # Classify the touched tenders' times once, then rebuild their log from it.
+        staged_path = f"{state}/staged/batch_id={batch_id}"
+        events.classify_times(events.distinct_sources(tenders)).write.mode("overwrite").parquet(staged_path)
+        staged = bspark.read.parquet(staged_path)
+        kind = F.col("kind")
+        log = assemble_log(
+            staged.where(kind == "notice").select(*events.EVENT_COLUMNS),
+            staged.where(kind == "lifecycle").select(*events.EVENT_COLUMNS),
+        ).log
+        versions.write(batch_id, touched.withColumnRenamed(preset.CASE_COL, "case_id"), conform_log(log))
 
     run_until_caught_up(stream, process, f"{state}/checkpoint")
     return versions
@@ -156,7 +167,6 @@ def maintain_daily_activity_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
-        batch = batch.persist()
         fresh = {}
         for t, df in _split_tables(batch, columns).items():
             rows = df.dropDuplicates()
@@ -165,7 +175,7 @@ def maintain_daily_activity_counts(
                 cond = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
                 rows = rows.join(seen, cond, "left_anti")
             write_batch(rows, f"{state}/arrivals/{t}", batch_id)
-            fresh[t] = bspark.read.parquet(f"{state}/arrivals/{t}/batch_id={batch_id}")
+            fresh[t] = _batch_rows(bspark, state, t, batch_id)
         ev = events.raw_events(events.distinct_sources(fresh), keep=[preset.LOAD_TIME_COL])
         delay = F.timestamp_diff("SECOND", F.col("event_timestamp"), F.col(preset.LOAD_TIME_COL))
         on_time = delay <= preset.LATE_AFTER_SECONDS
@@ -178,7 +188,6 @@ def maintain_daily_activity_counts(
             f"{state}/late",
             batch_id,
         )
-        batch.unpersist()
 
     run_until_caught_up(stream, process, f"{state}/checkpoint")
     return state
