@@ -222,3 +222,19 @@ PROFILED_COLUMNS = {
     "subcontracts": ["cod_categoria", "descrizione_categoria"],
     "variants": ["cod_motivo_variante", "motivo_variante"],
 }
+
+# Types of catalogue columns that are not text, for catalogues delivered as
+# delimited text files (every other column stays text, so codes keep their
+# leading zeros).
+CATALOGUE_TYPES = {
+    "id_aggiudicazione": "bigint",
+    "numero_offerte_ammesse": "bigint",
+    "numero_sal": "bigint",
+    "importo_lotto": "double",
+    "importo_aggiudicazione": "double",
+    "ribasso_aggiudicazione": "double",
+    "importo_sal": "double",
+    "importo_variante": "double",
+    "importo_subappalto": "double",
+    "data_inserimento": "timestamp_ntz",
+}
