@@ -248,3 +248,52 @@ def approx_distinct_cases_by_region(
         "sezione_regionale",
         F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_cases"),
     )
+
+
+def subcontract_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months from contract signature to the first subcontract authorisation, per contract type.
+
+    Over stage-one cases with both a CONTRACT_START and a SUBCONTRACTS event
+    whose first authorisation is not before the first signature; the type is
+    that of the case's first row.  Columns: oggetto_principale_contratto,
+    cases, mean_lag, median_lag, max_lag (months, unrounded).
+    """
+    log = stored_log(spark, tables_dir)
+    per_case = log.groupBy("case_id").agg(
+        F.min(F.when(F.col("event_name") == "CONTRACT_START", F.col(TIME))).alias("c"),
+        F.min(F.when(F.col("event_name") == "SUBCONTRACTS", F.col(TIME))).alias("a"),
+        F.min(F.struct(cases.order_struct().alias("o"), F.col(TYPE))).getField(TYPE).alias(TYPE),
+    )
+    lags = per_case.where(
+        F.col("c").isNotNull() & F.col("a").isNotNull() & (F.col("a") >= F.col("c")) & F.col(TYPE).isNotNull()
+    ).withColumn("units", duration_units("c", "a"))
+    return lags.groupBy(TYPE).agg(
+        F.count(F.lit(1)).alias("cases"),
+        (F.sum("units") / F.count(F.lit(1)) / F.lit(30.0)).alias("mean_lag"),
+        (F.median("units") / F.lit(30.0)).alias("median_lag"),
+        months(F.max("units")).alias("max_lag"),
+    )
+
+
+def variant_amount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage-one tender with approved variants: their total amount against the lot amount.
+
+    Variants are distinct rows ignoring the load time; the lot amount is that
+    of the case's first row in case order.  Columns: case_id, importo_lotto,
+    variants, total_importo_variante (null when no variant has an amount),
+    share (total over lot amount, null unless the lot amount is above 0).
+    """
+    first = cases.first_row_values(stored_log(spark, tables_dir), ["importo_lotto"])
+    variants = dedup_ignoring(load_table(spark, tables_dir, "variants"), preset.LOAD_TIME_COL)
+    per_case = variants.groupBy(F.col(preset.CASE_COL).alias("case_id")).agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("importo_variante").alias("total_importo_variante"),
+    )
+    amount, total = F.col("importo_lotto"), F.col("total_importo_variante")
+    return first.join(per_case, "case_id").select(
+        "case_id",
+        "importo_lotto",
+        "variants",
+        "total_importo_variante",
+        F.when(amount > 0, total / amount).alias("share"),
+    )

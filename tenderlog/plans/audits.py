@@ -81,31 +81,55 @@ def profile_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*result.columns)
 
 
-def _time_columns(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str, DataFrame]]:
-    tables = {n: dedup_rows(load_table(spark, tables_dir, n)) for n in preset.EVENT_TABLES}
-    return [(t, c, a, tables[t]) for t, c, a in preset.EVENT_SOURCES]
-
-
 def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event time column: distinct rows with a readable, missing or unreadable time.
 
-    The unreadable rows are kept as a quarantine table in the shared folder.
+    Each table is deduplicated once and all its time columns are counted in
+    one aggregate.  The unreadable rows are kept as a quarantine table in the
+    shared folder.
     """
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, col, activity in preset.EVENT_SOURCES:
+        by_table.setdefault(table, []).append((col, activity))
     frames, bad = [], []
-    for table, col, activity, df in _time_columns(spark, tables_dir):
-        t = F.col(col)
-        readable = parse_event_time(t).isNotNull()
+    for table, cols in by_table.items():
+        df = dedup_rows(load_table(spark, tables_dir, table))
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        per_col = []
+        for i, (col, activity) in enumerate(cols):
+            t = F.col(col)
+            readable = parse_event_time(t).isNotNull()
+            aggs += [
+                F.count_if(t.isNull()).alias(f"m{i}"),
+                F.count_if(readable).alias(f"r{i}"),
+                F.count_if(time_has_clock(t)).alias(f"w{i}"),
+                F.count_if(t.isNotNull() & ~readable).alias(f"u{i}"),
+            ]
+            per_col.append(
+                F.struct(
+                    F.lit(col).alias("column_name"),
+                    F.lit(activity).alias("event_name"),
+                    F.col(f"m{i}").alias("missing"),
+                    F.col(f"r{i}").alias("readable"),
+                    F.col(f"w{i}").alias("with_time"),
+                    F.col(f"u{i}").alias("unreadable"),
+                )
+            )
+            bad.append(
+                df.where(t.isNotNull() & ~readable).select(
+                    F.lit(table).alias("table_name"),
+                    F.lit(col).alias("column_name"),
+                    F.col(preset.CASE_COL).alias("case_id"),
+                    t.alias("time_text"),
+                )
+            )
         frames.append(
-            df.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(t.isNull()).alias("missing"),
-                F.count_if(readable).alias("readable"),
-                F.count_if(time_has_clock(t)).alias("with_time"),
-                F.count_if(t.isNotNull() & ~readable).alias("unreadable"),
-            ).select(
+            df.agg(*aggs)
+            .select("rows", F.inline(F.array(*per_col)))
+            .select(
                 F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.lit(activity).alias("event_name"),
+                "column_name",
+                "event_name",
                 "rows",
                 "missing",
                 "readable",
@@ -113,14 +137,6 @@ def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "unreadable",
             )
         )
-        bad.append(
-            df.where(t.isNotNull() & ~readable).select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(preset.CASE_COL).alias("case_id"),
-                t.alias("time_text"),
-            )
-        )
     path = workspace.table_path(spark, tables_dir, "quarantine_time_text")
     profile.union_all(bad).write.mode("overwrite").parquet(path)
     return profile.union_all(frames)
