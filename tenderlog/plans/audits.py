@@ -249,3 +249,50 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
             profile.value_frequencies(loaded, cols).select(F.lit(name).alias("table_name"), "*")
         )
     return profile.union_all(frames)
+
+
+def case_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tender, each distinct notice version in case order and the attributes it changes.
+
+    A version is a distinct (readable publication time, seven cleaned case
+    attributes) of the tender's notice rows, ordered as case order orders
+    notices (time, then attributes ascending, nulls last).  ``changed`` names
+    the attributes whose value differs from the previous version (null
+    counting as a value), in attribute order; it is empty for the first
+    version.  Tenders re-published with new values show how their filled
+    attributes will change midway through the case.
+
+    The window runs over one tender's notice versions, which are few.
+    """
+    from pyspark.sql import Window
+
+    from tenderlog.plans.stage_one import clean_tender_notices
+
+    attrs = preset.CASE_ATTRIBUTES
+    versions = (
+        clean_tender_notices(spark, tables_dir)
+        .select(
+            F.col(preset.CASE_COL).alias("cig"),
+            parse_event_time("data_pubblicazione").alias("published"),
+            *attrs,
+        )
+        .where(F.col("published").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy("cig").orderBy(
+        F.col("published").asc(), *[F.col(a).asc_nulls_last() for a in attrs]
+    )
+    prev = [F.lag(F.struct(F.col(a).alias("v")), 1).over(w).alias(f"_p{i}") for i, a in enumerate(attrs)]
+    ranked = versions.select("*", F.row_number().over(w).cast("int").alias("version_no"), *prev)
+    changed = F.filter(
+        F.array(
+            *[
+                F.when(
+                    F.col(f"_p{i}").isNotNull() & ~F.col(f"_p{i}.v").eqNullSafe(F.col(a)), F.lit(a)
+                )
+                for i, a in enumerate(attrs)
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return ranked.select("cig", "version_no", "published", *attrs, changed.alias("changed"))

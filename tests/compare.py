@@ -84,6 +84,6 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = _rows(got), _rows(expected)
-    assert len(g) == len(e), f"row counts differ: spark {len(g)} vs reference {len(e)}"
+    assert len(g) == len(e), f"row counts differ: spark {len(g)} vs expected {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not all(_close(a, b, rel) for a, b in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

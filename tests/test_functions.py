@@ -50,7 +50,7 @@ MONTH_EXAMPLES = [
 ]
 
 
-def _months_reference(s: dt.datetime, e: dt.datetime) -> float:
+def _months_by_calendar(s: dt.datetime, e: dt.datetime) -> float:
     """Whole calendar months (day clipped to month end) plus whole remaining days / 30."""
 
     def add_months(t, m):
@@ -85,7 +85,7 @@ def test_duration_months_matches_calendar_rule(spark, start, seconds):
     end = start + dt.timedelta(seconds=seconds)
     df = spark.createDataFrame([(start, end)], "s timestamp_ntz, e timestamp_ntz")
     got = df.select(duration_months("s", "e")).first()[0]
-    assert math.isclose(got, _months_reference(start, end), abs_tol=1e-12)
+    assert math.isclose(got, _months_by_calendar(start, end), abs_tol=1e-12)
 
 
 def test_round_half_even_matches_numpy(spark):
