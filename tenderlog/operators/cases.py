@@ -10,7 +10,8 @@ with many progress statements).  The operators here therefore never gather a
 case's events into one window or one row.  Case-level facts come from
 aggregates with map-side combine (``count``, ``min``/``max`` of an order
 struct), and the attribute fill joins each event to the few notice versions of
-its case, a join whose skewed side Spark's adaptive execution splits.
+its case, a join whose skewed side Spark's adaptive execution splits.  The
+only window runs over one case's distinct notice versions.
 """
 
 from __future__ import annotations
@@ -84,7 +85,8 @@ def case_start_stats(events: DataFrame) -> DataFrame:
 def fill_notice_versions(notices: DataFrame, attributes: list[str] | None = None) -> DataFrame:
     """Fill the attributes of each notice event and give the interval it governs.
 
-    Per case, over its notice events only (few per tender): each attribute
+    Per case, over its distinct notice versions only (few per tender, see
+    :func:`notice_versions`): each attribute
     becomes the latest non-null value at or before the notice in case order,
     else the case's first non-null value.  ``next_time`` is the time of the
     next notice with a later time, so the notice that is last at its time
@@ -101,6 +103,37 @@ def fill_notice_versions(notices: DataFrame, attributes: list[str] | None = None
     return notices.select(*others, *filled, F.lead(TIME).over(w).alias("next_time"))
 
 
+def version_keys(attributes: list[str] | None = None) -> list[str]:
+    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
+    return [f"_k{i}" for i in range(len(attrs))]
+
+
+def notice_versions(notices: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """Distinct notice events per case, with their raw attributes kept as keys.
+
+    Copies of a notice (rows that differ only in columns the log does not
+    carry, such as the load time) collapse here, in an aggregate with
+    map-side combine, so the fill window never sees them.
+    """
+    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
+    keys = [F.col(a).alias(k) for a, k in zip(attrs, version_keys(attrs))]
+    others = [c for c in notices.columns if c not in attrs]
+    return notices.select(*others, *keys, *attrs).distinct()
+
+
+def attach_versions(notices: DataFrame, filled_versions: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """Give every notice event the filled attributes of its version (null-safe key join)."""
+    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
+    keys = version_keys(attrs)
+    n = notices.select("case_id", TIME, *[F.col(a).alias(k) for a, k in zip(attrs, keys)]).alias("n")
+    v = filled_versions.alias("v")
+    cond = (F.col("n.case_id") == F.col("v.case_id")) & (F.col(f"n.{TIME}") == F.col(f"v.{TIME}"))
+    for k in keys:
+        cond = cond & F.col(f"n.{k}").eqNullSafe(F.col(f"v.{k}"))
+    cols = [c for c in filled_versions.columns if c not in keys and c != "next_time"]
+    return n.join(v, cond).select(*[F.col(f"v.{c}") for c in cols])
+
+
 def governing_intervals(filled_notices: DataFrame) -> DataFrame:
     """Notices that are last at their time, with the interval they govern."""
     nxt = F.col("next_time")
@@ -168,8 +201,10 @@ def assemble_log(
 
     kept_notices = notice_events.join(kept, "case_id")
     kept_others = other_events.join(kept, "case_id")
-    filled_notices = fill_notice_versions(kept_notices)
-    intervals = governing_intervals(filled_notices)
+    filled_versions = fill_notice_versions(notice_versions(kept_notices))
+    keys = version_keys()
+    intervals = governing_intervals(filled_versions).drop(*keys)
+    filled_notices = attach_versions(kept_notices, filled_versions)
     filled_others = attach_filled_attributes(other_events.drop("case_len"), intervals)
 
     out_cols = preset.LOG_COLUMNS
