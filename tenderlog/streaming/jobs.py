@@ -161,21 +161,15 @@ def maintain_daily_activity_counts(
 
     An event is on time when its record was loaded at most thirty days
     after the time it records, so each day closes thirty days after it.
-    Records identical to one received in an earlier batch are ignored.
+    Records identical to one received earlier are dropped by the stream's
+    own deduplication (its state store holds the rows seen), so each batch
+    costs only its new rows.
     """
     stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
+    fresh_rows = stream.dropDuplicates()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bspark = batch.sparkSession
-        fresh = {}
-        for t, df in _split_tables(batch, columns).items():
-            rows = df.dropDuplicates()
-            seen = _arrived(bspark, state, t, batch_id, before=True)
-            if seen is not None:
-                cond = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
-                rows = rows.join(seen, cond, "left_anti")
-            write_batch(rows, f"{state}/arrivals/{t}", batch_id)
-            fresh[t] = _batch_rows(bspark, state, t, batch_id)
+        fresh = _split_tables(batch, columns)
         ev = events.raw_events(events.distinct_sources(fresh), keep=[preset.LOAD_TIME_COL])
         delay = F.timestamp_diff("SECOND", F.col("event_timestamp"), F.col(preset.LOAD_TIME_COL))
         on_time = delay <= preset.LATE_AFTER_SECONDS
@@ -189,7 +183,7 @@ def maintain_daily_activity_counts(
             batch_id,
         )
 
-    run_until_caught_up(stream, process, f"{state}/checkpoint")
+    run_until_caught_up(fresh_rows, process, f"{state}/checkpoint")
     return state
 
 
