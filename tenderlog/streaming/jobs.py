@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenderlog import preset, workspace
 from tenderlog.functions import parse_event_time
@@ -83,23 +84,60 @@ def _split_tables(batch: DataFrame, columns: dict[str, list[str]]) -> dict[str,
     return {t: batch.where(F.col(TABLE_COL) == t).select(*cols) for t, cols in columns.items()}
 
 
-def _arrived(spark: SparkSession, state: str, table: str, upto: int, before: bool = False) -> DataFrame | None:
-    df = read_batches(spark, f"{state}/arrivals/{table}")
-    if df is None:
+# Buckets of the tender id in the arrivals store: more buckets prune better for
+# small batches of late records, fewer keep big batches from writing many files.
+ARRIVAL_BUCKETS = 16
+
+
+def _bucket(col: str = preset.CASE_COL, buckets: int = ARRIVAL_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _arrived(
+    spark: SparkSession,
+    state: str,
+    table: str,
+    upto: int,
+    before: bool = False,
+    schema: T.StructType | None = None,
+    buckets: list[int] | None = None,
+) -> DataFrame | None:
+    """Rows of ``table`` stored by batches up to ``upto`` (or before it), optionally only some buckets."""
+    path = f"{state}/arrivals/{table}"
+    if not _exists(spark, path):
         return None
+    if schema is not None:
+        full = T.StructType(
+            schema.fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+        )
+        df = spark.read.schema(full).parquet(path)
+    else:
+        df = spark.read.parquet(path)
     cond = F.col("batch_id") < upto if before else F.col("batch_id") <= upto
-    return df.where(cond).drop("batch_id")
+    if buckets is not None and "bucket" in df.columns:
+        cond = cond & F.col("bucket").isin(buckets)
+    return df.where(cond).drop("batch_id", "bucket")
 
 
-def _batch_rows(spark: SparkSession, state: str, table: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(f"{state}/arrivals/{table}/batch_id={batch_id}")
+def _batch_rows(
+    spark: SparkSession, state: str, table: str, batch_id: int, schema: T.StructType | None = None
+) -> DataFrame:
+    path = f"{state}/arrivals/{table}/batch_id={batch_id}"
+    if schema is not None:
+        full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+        return spark.read.schema(full).parquet(path).drop("bucket")
+    return spark.read.parquet(path)
 
 
 # --- the stage-one log kept current -------------------------------------------------
 
 
 def maintain_event_log(
-    spark: SparkSession, tables_dir: str, state: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state: str,
+    max_files_per_trigger: int | None = None,
+    buckets: int = ARRIVAL_BUCKETS,
 ) -> KeyedVersions:
     """Keep the stage-one log current as catalogue records arrive.
 
@@ -110,23 +148,30 @@ def maintain_event_log(
     attributes and length; a tender that stops qualifying keeps no rows.
     """
     stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
+    schemas = {t: T.StructType([stream.schema[c] for c in cols]) for t, cols in columns.items()}
     versions = KeyedVersions(f"{state}/log", "case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
         # Each table's rows go to the arrivals store first (each write reads only
-        # that table's new files); the rest of the batch reads the stored rows.
+        # that table's new files), partitioned by a bucket of the tender id; the
+        # rest of the batch reads the stored rows.
         for t, df in _split_tables(batch, columns).items():
-            write_batch(df, f"{state}/arrivals/{t}", batch_id)
-        fresh = {t: _batch_rows(bspark, state, t, batch_id) for t in columns}
+            write_batch(df.withColumn("bucket", _bucket(buckets=buckets)), f"{state}/arrivals/{t}", batch_id, ["bucket"])
+        fresh = {t: _batch_rows(bspark, state, t, batch_id, schemas[t]) for t in columns}
         write_batch(
             events.unreadable_times(events.distinct_sources(fresh)),
             f"{state}/quarantine",
             batch_id,
         )
         touched = events.union_events([df.select(preset.CASE_COL) for df in fresh.values()]).distinct()
+        # At most ``buckets`` small integers: the buckets whose stored rows this
+        # batch must read; the others are pruned by partition.
+        needed = [r[0] for r in touched.select(_bucket(buckets=buckets).alias("b")).distinct().collect()]
         tenders = {
-            t: _arrived(bspark, state, t, batch_id).join(touched, preset.CASE_COL, "left_semi")
+            t: _arrived(bspark, state, t, batch_id, schema=schemas[t], buckets=needed).join(
+                touched, preset.CASE_COL, "left_semi"
+            )
             for t in columns
         }
         # Classify the touched tenders' times once, then rebuild their log from it.
