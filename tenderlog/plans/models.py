@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlog import preset
+from tenderlog import preset, workspace
 from tenderlog.operators import cases
 from tenderlog.operators.durations import case_duration_units, months
 from tenderlog.plans.stage_one import stored_log
@@ -73,7 +73,12 @@ def case_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     when running), predicted_months, baseline_months (mean of the training
     durations).
     """
-    examples = case_examples(stored_log(spark, tables_dir)).cache()
+    # Stored rather than cached: read back, the examples are split by file
+    # size (few partitions for a small catalogue, many for a large one), and
+    # every boosting pass reads them instead of recomputing the log joins.
+    path = workspace.table_path(spark, tables_dir, "duration_model_examples")
+    case_examples(stored_log(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    examples = spark.read.parquet(path)
     completed = examples.where(F.col("completed"))
     train = completed.where(F.col("bucket") >= HOLD_OUT_PERCENT)
     model = duration_pipeline().fit(train)
