@@ -191,7 +191,7 @@ def maintain_event_log(
 
 def stream_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stage-one log maintained from the nine tables read as streams."""
-    state = workspace.table_path(spark, tables_dir, "streams/event_log")
+    state = workspace.stream_state_path(spark, tables_dir, "event_log")
     versions = maintain_event_log(spark, tables_dir, state)
     return versions.read(spark, [f.name for f in LOG_SCHEMA.fields])
 
@@ -239,7 +239,7 @@ def daily_activity_counts(spark: SparkSession, state: str) -> DataFrame:
 
 def stream_daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time events per day and activity from the arriving records."""
-    state = workspace.table_path(spark, tables_dir, "streams/daily_activity_counts")
+    state = workspace.stream_state_path(spark, tables_dir, "daily_activity_counts")
     maintain_daily_activity_counts(spark, tables_dir, state)
     return daily_activity_counts(spark, state)
 
@@ -271,7 +271,7 @@ def maintain_first_publications(
 
 def stream_new_tenders_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenders counted once, in the month of their earliest notice, as notices arrive."""
-    state = workspace.table_path(spark, tables_dir, "streams/new_tenders_per_month")
+    state = workspace.stream_state_path(spark, tables_dir, "new_tenders_per_month")
     first = maintain_first_publications(spark, tables_dir, state).read(
         spark, [preset.CASE_COL, "first_publication"]
     )
@@ -314,7 +314,7 @@ def maintain_case_progress(
 
 def case_progress_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-tender progress table after merging all arriving statements."""
-    state = workspace.table_path(spark, tables_dir, "streams/case_progress")
+    state = workspace.stream_state_path(spark, tables_dir, "case_progress")
     return maintain_case_progress(spark, tables_dir, state).read(
         spark,
         [preset.CASE_COL, "statements", "last_numero_sal", "last_sal_date", "total_importo_sal"],
@@ -343,7 +343,7 @@ def stream_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage two kept current as ids arrive from the outside text search."""
     from tenderlog.plans.stage_one import stored_log
 
-    state = workspace.table_path(spark, tables_dir, "streams/listed_cases")
+    state = workspace.stream_state_path(spark, tables_dir, "listed_cases")
     log = stored_log(spark, tables_dir, dedup=True)
     path = maintain_listed_cases(spark, tables_dir, state, log)
     return spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields])

@@ -57,15 +57,36 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
+_RUN_KEY = "spark.tenderlog.run"
+
+
+def run_id(spark: SparkSession) -> str:
+    """An id for this run (one per session), so stored tables never replace another run's files."""
+    rid = spark.conf.get(_RUN_KEY, None)
+    if not rid:
+        rid = hashlib.sha1(os.urandom(16)).hexdigest()[:12]
+        spark.conf.set(_RUN_KEY, rid)
+    return rid
+
+
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable place in the shared folder for a table derived from ``tables_dir``."""
-    return f"{shared_dir(spark)}/{_fingerprint(spark, tables_dir)}/{name}"
+    """A place in the shared folder for a table this run derives from ``tables_dir``.
+
+    Scoped to the run, so rewriting it only ever replaces files this run made.
+    """
+    return f"{shared_dir(spark)}/runs/{run_id(spark)}/{_fingerprint(spark, tables_dir)}/{name}"
+
+
+def stream_state_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A stable place for a streaming job's checkpoint and outputs over ``tables_dir``.
 
+    Keyed by the library version and the input path only (not its files,
+    which grow as records arrive), so a restarted job finds its progress.
+    """
+    from tenderlog import __version__
 
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh place in the shared folder for one run of a job."""
-    token = hashlib.sha1(os.urandom(16)).hexdigest()[:12]
-    return f"{shared_dir(spark)}/runs/{name}-{token}"
+    key = hashlib.sha1(f"{__version__}:{tables_dir}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/streams/{key}/{name}"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
