@@ -24,3 +24,21 @@ def test_position_index_never_windows_a_whole_case(spark):
     plan = _plan(indexed_log(spark, data_dir("sf0.001")))
     # Row numbers are taken per (range piece, case), never per case alone.
     assert "_piece" in plan
+
+
+def test_reports_read_only_the_columns_they_use(spark):
+    from tenderlog.plans import analytics
+
+    plan = _plan(analytics.activity_counts(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans
+    for line in scans:
+        schema = line[line.index("ReadSchema") :]
+        assert "importo_lotto" not in schema and "sezione_regionale" not in schema
+
+
+def test_time_filter_is_pushed_to_the_scan(spark):
+    from tenderlog.plans import analytics
+
+    plan = _plan(analytics.planned_contract_months(spark, data_dir("sf0.001")))
+    assert "DataFilters" in plan and "data_stipula_contratto" in plan
