@@ -203,7 +203,3 @@ def log_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Five rows at most: a window over them is bounded by the limit.
     w = Window.orderBy(*cases.log_order())
     return top.select(F.row_number().over(w).cast("int").alias("row_no"), *conform_log(top).columns)
-
-
-def notice_events_of_log(log: DataFrame) -> DataFrame:
-    return log.where(F.col("event_name") == preset.START_ACTIVITY)

@@ -29,7 +29,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches written under ``path`` with their ``batch_id``; None before the first one."""
     if not _exists(spark, path):
         return None

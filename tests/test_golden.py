@@ -116,3 +116,13 @@ def test_split_sizes_report_every_pair(spark, golden):
     sizes = stage_three.threshold_split_sizes(spark, golden)
     assert sizes.count() == 6
     assert sizes.where(F.col("cols_num") != 11).count() == 0
+
+
+def test_stage_one_quarantine_holds_every_unreadable_time(spark):
+    from compare import data_dir
+    from tenderlog.operators import events
+
+    tables = data_dir("odd")
+    got = sorted(tuple(r) for r in stage_one.unreadable_time_rows(spark, tables).collect())
+    want = sorted(tuple(r) for r in events.unreadable_times(stage_one.distinct_sources(spark, tables)).collect())
+    assert got == want and got
