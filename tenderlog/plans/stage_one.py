@@ -196,10 +196,25 @@ def excluded_region_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first five rows of the sorted stage-one log, numbered 1 to 5."""
-    from pyspark.sql import Window
+    """The first five rows of the sorted stage-one log, numbered 1 to 5.
 
-    top = stored_log(spark, tables_dir).orderBy(*cases.log_order()).limit(5)
-    # Five rows at most: a window over them is bounded by the limit.
-    w = Window.orderBy(*cases.log_order())
-    return top.select(F.row_number().over(w).cast("int").alias("row_no"), *conform_log(top).columns)
+    A distributed top-k (``orderBy`` + ``limit``); the at most five rows are
+    then numbered by sorting them in one small array, bounded by the limit.
+    """
+    log = stored_log(spark, tables_dir)
+    cols = conform_log(log).columns
+    top = log.orderBy(*cases.log_order()).limit(5)
+    keyed = top.select(
+        F.struct(
+            F.col("case_id").alias("_c"),
+            cases.order_struct().alias("_o"),
+            F.struct(*cols).alias("_r"),
+        ).alias("e")
+    )
+    numbered = keyed.agg(F.array_sort(F.collect_list("e")).alias("a")).select(
+        F.posexplode("a").alias("pos", "e")
+    )
+    return numbered.select(
+        (F.col("pos") + 1).cast("int").alias("row_no"),
+        *[F.col("e._r").getField(c).alias(c) for c in cols],
+    )
