@@ -214,7 +214,11 @@ def maintain_daily_activity_counts(
     fresh_rows = stream.dropDuplicates()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = _split_tables(batch, columns)
+        # The new distinct rows are written once (the stateful deduplication runs
+        # once per batch); both outputs read that copy.
+        write_batch(batch, f"{state}/fresh", batch_id, [TABLE_COL])
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(f"{state}/fresh/batch_id={batch_id}")
+        fresh = _split_tables(stored, columns)
         ev = events.raw_events(events.distinct_sources(fresh), keep=[preset.LOAD_TIME_COL])
         delay = F.timestamp_diff("SECOND", F.col("event_timestamp"), F.col(preset.LOAD_TIME_COL))
         on_time = delay <= preset.LATE_AFTER_SECONDS
@@ -264,7 +268,7 @@ def maintain_first_publications(
     )
     versions = KeyedVersions(f"{state}/first_publication", preset.CASE_COL)
     run_until_caught_up(
-        first, lambda df, bid: versions.write(bid, df, df), f"{state}/checkpoint", "update"
+        first, lambda df, bid: versions.upsert(bid, df), f"{state}/checkpoint", "update"
     )
     return versions
 
@@ -307,7 +311,7 @@ def maintain_case_progress(
     )
     versions = KeyedVersions(f"{state}/progress", preset.CASE_COL)
     run_until_caught_up(
-        per_case, lambda df, bid: versions.write(bid, df, df), f"{state}/checkpoint", "update"
+        per_case, lambda df, bid: versions.upsert(bid, df), f"{state}/checkpoint", "update"
     )
     return versions
 

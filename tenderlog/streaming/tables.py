@@ -47,6 +47,17 @@ class KeyedVersions:
         write_batch(keys.select(self.key).distinct(), f"{self.path}/keys", batch_id)
         write_batch(rows, f"{self.path}/rows", batch_id)
 
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace the rows of every key present in ``rows``.
+
+        ``rows`` is written once and the keys are read back from that copy, so
+        a micro-batch's plan (and any stateful operator in it) runs once.
+        """
+        write_batch(rows, f"{self.path}/rows", batch_id)
+        spark = rows.sparkSession
+        written = spark.read.parquet(f"{self.path}/rows/batch_id={batch_id}")
+        write_batch(written.select(self.key).distinct(), f"{self.path}/keys", batch_id)
+
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         keys = read_batches(spark, f"{self.path}/keys")
         rows = read_batches(spark, f"{self.path}/rows")
