@@ -42,8 +42,11 @@ def threshold_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = workspace.table_path(spark, tables_dir, "threshold_splits")
     write_splits(splits, f"{base}/logs")
     write_delimited(duration_stats_by_type(spark, tables_dir), f"{base}/stats_by_type")
-    stored = spark.read.parquet(f"{base}/logs")
-    return stored.select("threshold_label", "side", *sub.columns)
+    stored = spark.read.parquet(f"{base}/logs").select("threshold_label", "side", *sub.columns)
+    # The stage's report: rows, columns and cases of each of the six outputs.
+    sizes = thresholds.split_sizes(stored, [k for k, _ in preset.THRESHOLDS])
+    write_delimited(sizes, f"{base}/split_sizes")
+    return stored
 
 
 def threshold_split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +74,17 @@ def _duration_table(durs: DataFrame, by: str, count_name: str) -> DataFrame:
 
 
 def duration_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per contract type: listed cases and the mean, median and std of their durations in months."""
+    """Per contract type: listed cases and the mean, median and std of their durations in months.
+
+    The table is computed once, stored, and also written as a ';'-separated
+    file with a header line next to it in the shared folder.
+    """
     durs = durations.case_durations(listed_log(spark, tables_dir), TYPE)
-    return _duration_table(durs, TYPE, "case_len")
+    path = workspace.table_path(spark, tables_dir, "duration_stats_by_type")
+    _duration_table(durs, TYPE, "case_len").write.mode("overwrite").parquet(f"{path}/table")
+    stats = spark.read.parquet(f"{path}/table")
+    write_delimited(stats, f"{path}/text")
+    return stats
 
 
 def notice_case_durations_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tenderlog import preset, workspace
 from tenderlog.operators import cases
 from tenderlog.plans.stage_one import stored_log
 from tenderlog.sources.catalogue import load_table
-from tenderlog.sources.logstore import read_event_log, write_event_log
+from tenderlog.sources.logstore import read_event_log, write_delimited, write_event_log
 
 ID_TABLE = "ted_matches"
 ID_COL = "cig_ted"
@@ -29,6 +29,12 @@ def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False) ->
     log = stored_log(spark, tables_dir, dedup=True)
     sub = cases.filter_by_case_ids(log, listed_ids(spark, tables_dir), ID_COL)
     write_event_log(sub, path)
+    # The stage's report: rows and distinct cases kept, next to the sub-log.
+    stored = read_event_log(spark, path, dedup=False)
+    write_delimited(
+        stored.agg(F.count(F.lit(1)).alias("rows_num"), F.count_distinct("case_id").alias("cases")),
+        f"{path}_report",
+    )
     return path
 
 
