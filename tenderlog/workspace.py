@@ -31,7 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="tenderlog-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(_CONF_KEY, path)
+    try:
+        spark.conf.set(_CONF_KEY, path)
+    except Exception:
+        # Some sessions refuse runtime changes to core settings; the context's
+        # checkpoint folder, read above through getCheckpointDir, still holds it.
+        pass
     return path.rstrip("/")
 
 
