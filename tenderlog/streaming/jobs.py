@@ -350,4 +350,6 @@ def stream_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = workspace.stream_state_path(spark, tables_dir, "listed_cases")
     log = stored_log(spark, tables_dir, dedup=True)
     path = maintain_listed_cases(spark, tables_dir, state, log)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields])
