@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlog import preset
+from tenderlog import preset, workspace
 from tenderlog.functions import duration_units, parse_event_time
 from tenderlog.operators import cases, events
 from tenderlog.operators.durations import months
@@ -23,10 +23,17 @@ TYPE = "oggetto_principale_contratto"
 
 
 def indexed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored log with ``event_index``, each row's 1-based position in case order."""
-    return index_within_group(
-        stored_log(spark, tables_dir), "case_id", cases.case_order(), index_name="event_index"
-    )
+    """The stored log with ``event_index``, each row's 1-based position in case order.
+
+    Computed once per run (a full range sort of the log) and stored in the
+    shared folder; the position, directly-follows and variant jobs read it.
+    """
+    path = workspace.table_path(spark, tables_dir, "indexed_log")
+    if not workspace.is_complete(spark, path):
+        index_within_group(
+            stored_log(spark, tables_dir), "case_id", cases.case_order(), index_name="event_index"
+        ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sorted_log_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,9 +19,11 @@ def test_stage_one_plan_has_no_python_and_no_event_window(spark):
 
 
 def test_position_index_never_windows_a_whole_case(spark):
-    from tenderlog.plans.analytics import indexed_log
+    from tenderlog.operators.cases import case_order
+    from tenderlog.operators.ordering import index_within_group
 
-    plan = _plan(indexed_log(spark, data_dir("sf0.001")))
+    log = stage_one.stored_log(spark, data_dir("sf0.001"))
+    plan = _plan(index_within_group(log, "case_id", case_order(), "event_index"))
     # Row numbers are taken per (range piece, case), never per case alone.
     assert "_piece" in plan
 
