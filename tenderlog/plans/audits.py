@@ -296,3 +296,44 @@ def case_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     return ranked.select("cig", "version_no", "published", *attrs, changed.alias("changed"))
+
+
+def awards_before_notice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenders whose first award is dated before, or on the day of, their first notice.
+
+    Read from the staged events of stage one (every readable notice time,
+    cohort or not, and every readable award time), not from the log, which
+    drops exactly these tenders when the award comes first.  One row per
+    such tender: cig, oggetto_principale_contratto of its first notice (time,
+    then attributes ascending, nulls last), first_notice, first_award and
+    relation, 'before' or 'same_day'.
+    """
+    from tenderlog.operators.cases import order_struct
+    from tenderlog.plans.stage_one import staged_events_path, stored_events
+
+    stored_events(spark, tables_dir)
+    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    kind, name = F.col("kind"), F.col("event_name")
+    is_notice = kind.isin("notice", "notice_outside_cohort")
+    is_award = (kind == "lifecycle") & (name == "AWARDS")
+    per_case = (
+        staged.where(is_notice | is_award)
+        .groupBy(F.col("case_id").alias("cig"))
+        .agg(
+            F.min(F.when(is_notice, F.struct(order_struct().alias("o"), F.col("oggetto_principale_contratto").alias("v")))).alias("_n"),
+            F.min(F.when(is_award, F.col("event_timestamp"))).alias("first_award"),
+        )
+        .select(
+            "cig",
+            F.col("_n.v").alias("oggetto_principale_contratto"),
+            F.col("_n.o.t").alias("first_notice"),
+            "first_award",
+        )
+    )
+    n, a = F.col("first_notice"), F.col("first_award")
+    relation = F.when(a < n, F.lit("before")).when(F.to_date(a) == F.to_date(n), F.lit("same_day"))
+    return (
+        per_case.where(n.isNotNull() & a.isNotNull())
+        .withColumn("relation", relation)
+        .where(F.col("relation").isNotNull())
+    )
