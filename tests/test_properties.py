@@ -37,3 +37,12 @@ def test_deduplication_is_idempotent(spark):
     log = stage_one.stored_log(spark, data_dir("sf0.001"))
     once = log.dropDuplicates()
     assert_same(once.dropDuplicates(), once.toPandas())
+
+
+def test_fill_never_changes_a_present_value(spark):
+    parts = stage_one.log_parts(spark, data_dir("odd"))
+    notices = F.col("event_name") == preset.START_ACTIVITY
+    for a in preset.CASE_ATTRIBUTES:
+        raw = parts.kept_events.where(notices & F.col(a).isNotNull()).select("case_id", "event_timestamp", a)
+        filled = parts.filled.where(notices).select("case_id", "event_timestamp", a)
+        assert raw.join(filled, ["case_id", "event_timestamp", a], "left_anti").count() == 0, a
