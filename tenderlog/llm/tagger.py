@@ -44,7 +44,7 @@ def token_features(word: str) -> list[int]:
 
 def file_features(text: str) -> list[int]:
     """Hashed features of a whole text: its length and how often it assigns something."""
-    names = [f"length {len(text).bit_length()}", f"assigns {min(8, int(log2(1 + text.count('=') + text.count(':'))))}"]
+    names = [f"length {len(text).bit_length() // 4}", f"assigns {min(8, int(log2(1 + text.count('=') + text.count(':'))))}"]
     return [crc32(name.encode()) % SPACE for name in names]
 
 
