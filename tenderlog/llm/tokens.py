@@ -38,13 +38,31 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {}
         self._end = np.array([END_ID], ID).tobytes()
-        a, b, both, spaced = self._encode(["a", "b", "a b", " \n a"])
-        self._by_word = both == a + b and spaced == a
+        a, e, stop, both, spaced, marked = self._encode(["a", "é", ".", "a é", " \n a", "É."])
+        self._by_word = both == a + e and spaced == a
+        self._by_letters = marked == e + stop
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, ID).tobytes() for x in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; capitals and a stop or comma at the end need no encoding of their own.
+
+        This holds for European letters without marks of their own, whose small
+        forms are single letters, and vocabularies that ignore case.
+        """
+        known, parts = self._known, {}
+        for word in words if self._by_letters else ():
+            head, tail = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")
+            if head.isalpha() and max(head) < "\u0250" and "\u0130" not in head:
+                parts[word] = head.lower(), tail
+        wanted = {part for pair in parts.values() for part in pair if part not in known}
+        wanted.update(word for word in words if word not in parts)
+        wanted = list(wanted)
+        known.update(zip(wanted, self._encode(wanted)))
+        known.update({word: known[head] + known[tail] for word, (head, tail) in parts.items()})
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text; null counts as empty."""
         if not text:
@@ -58,7 +76,7 @@ class Encoder:
             if len(self._known) > KNOWN_WORDS:
                 self._known.clear()
                 new = list(set(words))
-            self._known.update(zip(new, self._encode(new)))
+            self._learn(new)
             ids = map(self._known.__getitem__, words)
         return b"".join(ids) + self._end
 
