@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlog import preset
+from tenderlog.workspace import cut
 
 TIME = "event_timestamp"
 
@@ -197,11 +198,11 @@ def assemble_log(
     excluded = preset.EXCLUDED_REGIONS if excluded_regions is None else excluded_regions
     cols = ["case_id", "event_name", TIME]
     stats = case_start_stats(notice_events.select(*cols).unionByName(other_events.select(*cols)))
-    kept = stats.where(F.col("first_event") == F.lit(start_activity)).select("case_id", "case_len")
+    kept = cut(stats.where(F.col("first_event") == F.lit(start_activity)).select("case_id", "case_len"))
 
     kept_notices = notice_events.join(kept, "case_id")
     kept_others = other_events.join(kept, "case_id")
-    filled_versions = fill_notice_versions(notice_versions(kept_notices))
+    filled_versions = cut(fill_notice_versions(notice_versions(kept_notices)))
     keys = version_keys()
     intervals = governing_intervals(filled_versions).drop(*keys)
     filled_notices = attach_versions(kept_notices, filled_versions)
@@ -242,7 +243,7 @@ def filter_endpoints(log: DataFrame, start: str, end: str) -> DataFrame:
     ends = case_endpoints(log).where(
         (F.col("first_event") == start) & (F.col("last_event") == end)
     )
-    return log.join(ends.select("case_id"), "case_id", "left_semi")
+    return log.join(cut(ends.select("case_id")), "case_id", "left_semi")
 
 
 def filter_by_case_ids(log: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlog.functions import duration_units, round_half_even
 from tenderlog.operators.cases import case_bounds
+from tenderlog.workspace import cut
 
 UNITS_PER_MONTH = 30.0
 
@@ -69,7 +70,7 @@ def attach_case_bounds(log: DataFrame) -> DataFrame:
     bounds = case_duration_units(log).select(
         "case_id", "start_time", "end_time", months("units").alias("duration_months")
     )
-    return log.where(F.col("case_id").isNotNull()).join(bounds, "case_id")
+    return log.where(F.col("case_id").isNotNull()).join(cut(bounds), "case_id")
 
 
 def describe(values: DataFrame, col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(parents: DataFrame) -> DataFrame:
     """Roots of parent chains.
 
     ``parents`` has one row per node with a parent: columns ``node`` and
@@ -22,14 +22,14 @@ def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     (parent steps to the root) and in_cycle; root and depth are null for
     nodes in or leading into a cycle.
     """
-    n_nodes = parents.count()
     state = parents.select(
         "node",
         F.col("parent").alias("anc"),
         F.lit(1).cast("long").alias("steps"),
         F.lit(False).alias("done"),
     ).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    n_nodes = state.count()
+    while True:
         active = state.where(~F.col("done") & (F.col("steps") <= n_nodes))
         if active.isEmpty():
             break

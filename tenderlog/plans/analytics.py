@@ -232,29 +232,15 @@ def planned_contract_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("planned_months", months(duration_units("start_time", "end_time")))
 
 
-def approx_distinct_cases_by_region(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_cases_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct tenders per regional section of the stage-one log.
 
-    A HyperLogLog++ sketch per region (bounded memory, merged map-side)
-    gives the estimate; regions whose estimate is small are counted exactly
-    in a second pass that only reads their rows, so small counts are exact.
+    One sketch per region: bounded memory, merged map-side, one pass. Small
+    counts come out exact, large ones within about one percent.
     """
     log = stored_log(spark, tables_dir).where(F.col("sezione_regionale").isNotNull())
-    approx = log.groupBy("sezione_regionale").agg(
-        F.approx_count_distinct("case_id", rsd).alias("_approx")
-    )
-    small = approx.where(F.col("_approx") <= exact_below).select("sezione_regionale")
-    exact = (
-        log.join(small, "sezione_regionale", "left_semi")
-        .groupBy("sezione_regionale")
-        .agg(F.count_distinct("case_id").alias("_exact"))
-    )
-    return approx.join(exact, "sezione_regionale", "left").select(
-        "sezione_regionale",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_cases"),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("case_id", 14))
+    return log.groupBy("sezione_regionale").agg(sketch.cast("double").alias("approx_cases"))
 
 
 def subcontract_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:

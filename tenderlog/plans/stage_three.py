@@ -10,6 +10,7 @@ from tenderlog.operators import durations, thresholds
 from tenderlog.operators.cases import log_order
 from tenderlog.plans.stage_one import stored_log
 from tenderlog.plans.stage_two import listed_log
+from tenderlog.sources.catalogue import load_table
 from tenderlog.sources.logstore import write_delimited
 
 TYPE = "oggetto_principale_contratto"
@@ -99,6 +100,20 @@ def duration_stats_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _duration_table(durs, REGION, "cases")
 
 
+def duration_stats_by_authority_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed-case duration statistics per legal nature of the contracting authority.
+
+    A case counts once for each legal nature among the authorities that any of
+    its notices names.
+    """
+    code, nature = "cf_amministrazione_appaltante", "natura_giuridica_codice"
+    notices = load_table(spark, tables_dir, preset.NOTICES).select(F.col(preset.CASE_COL).alias("case_id"), code)
+    authorities = load_table(spark, tables_dir, "contracting_authorities").select(code, nature)
+    units = durations.case_duration_units(listed_log(spark, tables_dir)).select("case_id", "units")
+    pairs = notices.distinct().join(authorities.where(F.col(nature).isNotNull()), code)
+    return _duration_table(pairs.select("case_id", nature).distinct().join(units, "case_id"), nature, "cases")
+
+
 def case_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest event time of every listed case."""
     from tenderlog.operators.cases import case_bounds as bounds

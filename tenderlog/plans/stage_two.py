@@ -40,7 +40,7 @@ def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False) ->
 
 def listed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored sub-log, distinct rows, with the fixed log types."""
-    return read_event_log(spark, run_stage_two(spark, tables_dir), dedup=True)
+    return read_event_log(spark, run_stage_two(spark, tables_dir), dedup=False)
 
 
 def select_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

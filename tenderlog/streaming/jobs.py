@@ -6,8 +6,8 @@ checkpoint folder, so it restarts after a stop without losing or doubling
 rows.  The registered functions run a job until it has caught up with all
 files present (``availableNow``) and return the maintained result.
 
-A table's files are either ``<tables_dir>/<table>.parquet`` or every file of
-a folder ``<tables_dir>/<table>/`` (a landing folder that receives new files).
+A table's files are ``<tables_dir>/<table>.parquet``, the files in it if it is a
+folder as Spark writes them, or every file of a folder ``<tables_dir>/<table>/`` (a landing folder that receives new files).
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from pyspark.sql import types as T
 from tenderlog import preset, workspace
 from tenderlog.functions import parse_event_time
 from tenderlog.operators import events
-from tenderlog.operators.cases import assemble_log
+from tenderlog.operators.cases import assemble_log, filter_by_case_ids
 from tenderlog.sources.logstore import LOG_SCHEMA, conform_log
-from tenderlog.streaming.tables import KeyedVersions, _exists, read_batches, write_batch
+from tenderlog.streaming.tables import KeyedVersions, _exists, is_folder, read_batches, write_batch
 
 TABLE_COL = "_table"
 
 
 def _table_location(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
-    """(path, file-name filter) of a table: one Parquet file, else a landing folder."""
+    """(path, file-name filter) of a table: one Parquet file, else a folder of files."""
     base = tables_dir.rstrip("/")
+    if is_folder(spark, f"{base}/{table}.parquet"):
+        return f"{base}/{table}.parquet", None
     if _exists(spark, f"{base}/{table}.parquet"):
         return base, f"{table}.parquet"
     return f"{base}/{table}", None
@@ -328,28 +330,25 @@ def case_progress_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stage two as a stream -----------------------------------------------------------
 
 
-def maintain_listed_cases(
-    spark: SparkSession, tables_dir: str, state: str, log: DataFrame, max_files_per_trigger: int | None = None
+def maintain_listed_ids(
+    spark: SparkSession, tables_dir: str, state: str, max_files_per_trigger: int | None = None
 ) -> str:
-    """Append the log rows of each newly arrived id; an id seen before adds nothing."""
+    """Keep each id that arrives once; an id seen before adds nothing."""
     ids = table_stream(spark, tables_dir, "ted_matches", max_files_per_trigger)
     new_ids = ids.select("cig_ted").dropDuplicates(["cig_ted"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = log.join(batch.select(F.col("cig_ted").alias("case_id")), "case_id", "left_semi")
-        write_batch(rows, f"{state}/rows", batch_id)
-
-    run_until_caught_up(new_ids, process, f"{state}/checkpoint")
-    return f"{state}/rows"
+    run_until_caught_up(new_ids, lambda df, bid: write_batch(df, f"{state}/ids", bid), f"{state}/checkpoint")
+    return f"{state}/ids"
 
 
 def stream_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage two kept current as ids arrive from the outside text search."""
+    """Stage two kept current as ids arrive from the outside text search.
+
+    All ids received so far select from the current log, so both may grow.
+    """
     from tenderlog.plans.stage_one import stored_log
 
-    state = workspace.stream_state_path(spark, tables_dir, "listed_cases")
-    log = stored_log(spark, tables_dir, dedup=True)
-    path = maintain_listed_cases(spark, tables_dir, state, log)
+    path = maintain_listed_ids(spark, tables_dir, workspace.stream_state_path(spark, tables_dir, "listed_ids"))
     if not _exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(path).select(*[f.name for f in LOG_SCHEMA.fields])
+    ids = spark.read.schema("cig_ted string, batch_id int").parquet(path)
+    return filter_by_case_ids(stored_log(spark, tables_dir, dedup=True), ids, "cig_ted")

@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -40,6 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Store a small table before a join, in the shared folder.
+
+    Adaptive execution splits a hot key only if both sides of a join are plain
+    shuffles, which an aggregate or a window by the same key is not.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """Identify an input folder by its path and its files' names, sizes and times.
 

@@ -12,7 +12,7 @@ def test_sketch_path_of_distinct_cases_is_within_five_percent(spark):
     tables = data_dir("sf0.01")
     approx = {
         r.sezione_regionale: r.approx_cases
-        for r in analytics.approx_distinct_cases_by_region(spark, tables, exact_below=0).collect()
+        for r in analytics.approx_distinct_cases_by_region(spark, tables).collect()
     }
     exact = {
         r[0]: r[1]
