@@ -31,7 +31,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: how many of each kind, and where."""
     found = secrets.find_secrets(_read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
     by_rule = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.RULES]
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in secrets.RULES]
     digest = F.sha2(_listed(by_rule), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed(F.col("secrets")).alias("spans"))
 
