@@ -7,4 +7,4 @@ jobs, each taking ``(spark, tables_dir)``) and ``streaming`` (incremental
 versions of the jobs).
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

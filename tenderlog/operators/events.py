@@ -180,7 +180,11 @@ def raw_events(
 STAGED_COLUMNS = EVENT_COLUMNS + ["table_name", "column_name", "time_text", "kind"]
 
 
-def classify_times(sources: dict[str, DataFrame], cohort: dict[str, list[str]] | None = None) -> DataFrame:
+def classify_times(
+    sources: dict[str, DataFrame],
+    cohort: dict[str, list[str]] | None = None,
+    event_sources: list[tuple[str, str, str]] | None = None,
+) -> DataFrame:
     """Every present time value of every source, classified in one pass per source.
 
     ``kind`` is 'notice' (a readable notice time of a row passing the cohort),
@@ -191,7 +195,7 @@ def classify_times(sources: dict[str, DataFrame], cohort: dict[str, list[str]] |
     """
     cohort = preset.COHORT_FILTERS if cohort is None else cohort
     by_table: dict[str, list[tuple[str, str]]] = {}
-    for table, time_col, activity in preset.EVENT_SOURCES:
+    for table, time_col, activity in event_sources or preset.EVENT_SOURCES:
         by_table.setdefault(table, []).append((time_col, activity))
     frames = []
     for table, cols in by_table.items():

@@ -10,6 +10,7 @@ from tenderlog import preset
 AMOUNT = "importo_lotto"
 REGION = "sezione_regionale"
 TYPE = "oggetto_principale_contratto"
+SIDES = ("above", "below")
 
 
 def eligible(regions: list[str], amount: str = AMOUNT, region: str = REGION) -> Column:
@@ -74,7 +75,7 @@ def split_by_type_threshold(
 
 
 def split_sizes(
-    splits: DataFrame, labels: list[str], sides: tuple[str, ...] = ("above", "below"), cols_num: int = 11
+    splits: DataFrame, labels: list[str], sides: tuple[str, ...] = SIDES, cols_num: int = 11
 ) -> DataFrame:
     """Rows, columns and cases per (label, side), every pair present even when empty."""
     spark = splits.sparkSession

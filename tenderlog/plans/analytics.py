@@ -75,20 +75,22 @@ def directly_follows_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trace_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct activity sequences of the stage-one log and how many cases follow each.
 
-    The variant of a case is its list of activities, so each case's list is
-    built in one row; positions come from :func:`indexed_log`, not from
-    sorting inside the case.
+    Cases are told apart by their length and 128 bits of hashes over their
+    (position, activity) pairs, which are combined before the shuffle.  Only one
+    case of each variant then has its list built in a row.
     """
-    idx = indexed_log(spark, tables_dir)
-    per_case = idx.groupBy("case_id").agg(
-        F.array_sort(F.collect_list(F.struct("event_index", "event_name"))).alias("_steps")
+    idx = indexed_log(spark, tables_dir).select("case_id", "event_index", "event_name")
+    digests = [F.bit_xor(F.xxhash64(F.lit(i), "event_index", "event_name")).alias(f"_h{i}") for i in (1, 2)]
+    per_case = idx.groupBy("case_id").agg(F.count(F.lit(1)).alias("_n"), *digests)
+    variants = per_case.groupBy("_n", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("cases"), F.min("case_id").alias("case_id")
     )
-    variant = F.transform("_steps", lambda s: s.getField("event_name"))
+    steps = F.array_sort(F.collect_list(F.struct("event_index", "event_name")))
+    shown = idx.join(workspace.cut(variants.select("case_id", "cases")), "case_id")
     return (
-        per_case.select(variant.alias("variant"))
-        .groupBy("variant")
-        .agg(F.count(F.lit(1)).alias("cases"))
-        .withColumn("variant_length", F.size("variant"))
+        shown.groupBy("case_id", "cases")
+        .agg(F.transform(steps, lambda s: s.getField("event_name")).alias("variant"))
+        .select("variant", "cases", F.size("variant").alias("variant_length"))
     )
 
 

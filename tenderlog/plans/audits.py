@@ -239,7 +239,7 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tables are taken as loaded and cleaned (distinct rows, notices cleaned).
     Columns: table_name, Column, Value, Frequency (%) rounded half to even to
-    two decimals.
+    two decimals.  One statistics file per table is written to the shared folder.
     """
     frames = []
     for name, cols in preset.PROFILED_COLUMNS.items():
@@ -248,7 +248,10 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
         frames.append(
             profile.value_frequencies(loaded, cols).select(F.lit(name).alias("table_name"), "*")
         )
-    return profile.union_all(frames)
+    result = profile.union_all(frames)
+    path = workspace.table_path(spark, tables_dir, "value_frequencies")
+    result.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
 
 
 def case_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tenderlog import preset, workspace
 from tenderlog.operators import cases, events
-from tenderlog.sources.catalogue import load_catalogue
+from tenderlog.settings import DEFAULT, Settings
+from tenderlog.sources.catalogue import load_catalogue, load_table
 from tenderlog.sources.logstore import (
     conform_log,
     read_event_log,
@@ -37,7 +38,9 @@ def extracted_events(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
     return notice_events, events.lifecycle_events(src)
 
 
-def stored_events(spark: SparkSession, tables_dir: str, force: bool = False) -> tuple[DataFrame, DataFrame]:
+def stored_events(
+    spark: SparkSession, tables_dir: str, force: bool = False, settings: Settings = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
     """(cohort notice events, lifecycle events), written once to the shared folder and read back.
 
     One pass over the sources classifies every present time value as a notice
@@ -47,10 +50,11 @@ def stored_events(spark: SparkSession, tables_dir: str, force: bool = False) ->
     events, so every source is scanned and deduplicated exactly once and a
     lost executor recomputes from here, not from the sources.
     """
-    path = staged_events_path(spark, tables_dir)
+    path = staged_events_path(spark, tables_dir, settings)
     if force or not workspace.is_complete(spark, path):
         src = distinct_sources(spark, tables_dir)
-        events.classify_times(src).write.mode("overwrite").partitionBy("kind").parquet(path)
+        settings.check(src)
+        events.classify_times(src, settings.cohort, settings.event_sources).write.mode("overwrite").partitionBy("kind").parquet(path)
     staged = spark.read.parquet(path)
     cols = events.EVENT_COLUMNS
     return (
@@ -59,8 +63,8 @@ def stored_events(spark: SparkSession, tables_dir: str, force: bool = False) ->
     )
 
 
-def staged_events_path(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.table_path(spark, tables_dir, "staged_events")
+def staged_events_path(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> str:
+    return workspace.table_path(spark, tables_dir, settings.table("staged_events"))
 
 
 def unreadable_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +76,12 @@ def unreadable_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def log_parts(spark: SparkSession, tables_dir: str, force: bool = False) -> cases.EventLogParts:
+def log_parts(
+    spark: SparkSession, tables_dir: str, force: bool = False, settings: Settings = DEFAULT
+) -> cases.EventLogParts:
     """Plan of the stage-one log and its intermediate stages, over the stored events."""
-    return cases.assemble_log(*stored_events(spark, tables_dir, force=force))
+    staged = stored_events(spark, tables_dir, force, settings)
+    return cases.assemble_log(*staged, excluded_regions=settings.excluded_regions)
 
 
 def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
@@ -84,7 +91,7 @@ def log_parts_of_tables(tables: dict[str, DataFrame]) -> cases.EventLogParts:
 
 def clean_tender_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct notice rows with literal cleaning, framework flag and product division."""
-    return distinct_sources(spark, tables_dir)[preset.NOTICES]
+    return events.clean_notices(load_table(spark, tables_dir, preset.NOTICES))
 
 
 def cohort_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,15 +110,15 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.where(F.col("kind") != "unreadable").select(*events.EVENT_COLUMNS)
 
 
-def stage_one_paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+def stage_one_paths(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> dict[str, str]:
     return {
-        "events": staged_events_path(spark, tables_dir),
-        "log": workspace.table_path(spark, tables_dir, "event_log"),
-        "case_ids": workspace.table_path(spark, tables_dir, "event_log_caseids"),
+        "events": staged_events_path(spark, tables_dir, settings),
+        "log": workspace.table_path(spark, tables_dir, settings.table("event_log")),
+        "case_ids": workspace.table_path(spark, tables_dir, settings.table("event_log_caseids")),
     }
 
 
-def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False) -> str:
+def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False, settings: Settings = DEFAULT) -> str:
     """Build, sort and store the stage-one log and its case-id list.
 
     The staged events (with the time quarantine as their 'unreadable' part)
@@ -119,28 +126,31 @@ def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False) ->
     the same input is reused unless ``force`` is set, which is how later
     stages resume.
     """
-    paths = stage_one_paths(spark, tables_dir)
+    paths = stage_one_paths(spark, tables_dir, settings)
     if not force and all(workspace.is_complete(spark, p) for p in paths.values()):
         return paths["log"]
-    write_event_log(log_parts(spark, tables_dir, force=force).log, paths["log"])
+    write_event_log(log_parts(spark, tables_dir, force, settings).log, paths["log"])
     stored = read_event_log(spark, paths["log"], dedup=False)
     write_delimited(stored.select("case_id"), paths["case_ids"])
     return paths["log"]
 
 
-def stored_log(spark: SparkSession, tables_dir: str, dedup: bool = False) -> DataFrame:
+def stored_log(
+    spark: SparkSession, tables_dir: str, dedup: bool = False, settings: Settings = DEFAULT
+) -> DataFrame:
     """The stored stage-one log (built first when missing), read with fixed types."""
-    return read_event_log(spark, run_stage_one(spark, tables_dir), dedup=dedup)
+    return read_event_log(spark, run_stage_one(spark, tables_dir, settings=settings), dedup=dedup)
 
 
-def build_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_event_log(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stage one: the case-ordered event log of cohort tenders that start with a notice.
 
     Runs the whole stage (sorted log, case-id list and time quarantine are
-    written to the shared folder) and returns the stored log.
+    written to the shared folder) and returns the stored log.  Other
+    ``settings`` give another cohort or other sources of events.
     """
-    run_stage_one(spark, tables_dir, force=True)
-    return stored_log(spark, tables_dir)
+    run_stage_one(spark, tables_dir, True, settings)
+    return stored_log(spark, tables_dir, settings=settings)
 
 
 def export_log_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tenderlog.operators import durations, thresholds
 from tenderlog.operators.cases import log_order
 from tenderlog.plans.stage_one import stored_log
 from tenderlog.plans.stage_two import listed_log
+from tenderlog.settings import DEFAULT, Settings
 from tenderlog.sources.catalogue import load_table
 from tenderlog.sources.logstore import write_delimited
 
@@ -17,11 +18,11 @@ TYPE = "oggetto_principale_contratto"
 REGION = "sezione_regionale"
 
 
-def write_splits(splits: DataFrame, path: str) -> None:
+def write_splits(splits: DataFrame, path: str, labels: list[str]) -> None:
     """One sorted log per (label, side): a folder per pair, rows sorted by case then time.
 
     A single job: rows are range-partitioned on the sort key and written
-    with ``partitionBy``; an empty side has no folder.
+    with ``partitionBy``.  A side without rows gets a log without rows.
     """
     (
         splits.repartitionByRange("threshold_label", "side", "case_id", "event_timestamp")
@@ -30,22 +31,29 @@ def write_splits(splits: DataFrame, path: str) -> None:
         .partitionBy("threshold_label", "side")
         .parquet(path)
     )
+    empty = splits.drop("threshold_label", "side").limit(0)
+    for label in labels:
+        for side in thresholds.SIDES:
+            folder = f"{path}/threshold_label={label}/side={side}"
+            if not workspace.exists(splits.sparkSession, folder):
+                empty.write.parquet(folder)
 
 
-def threshold_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_splits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stage three as coded: every eligible row above or below each of three thresholds.
 
     Writes the six split logs and the statistics table next to them in the
     shared folder, and returns the splits as one DataFrame.
     """
-    sub = listed_log(spark, tables_dir)
-    splits = thresholds.split_by_thresholds(sub)
-    base = workspace.table_path(spark, tables_dir, "threshold_splits")
-    write_splits(splits, f"{base}/logs")
-    write_delimited(duration_stats_by_type(spark, tables_dir), f"{base}/stats_by_type")
+    sub = listed_log(spark, tables_dir, settings)
+    splits = thresholds.split_by_thresholds(sub, settings.split_regions, settings.thresholds)
+    labels = [k for k, _ in settings.thresholds]
+    base = workspace.table_path(spark, tables_dir, settings.table("threshold_splits"))
+    write_splits(splits, f"{base}/logs", labels)
+    write_delimited(duration_stats_by_type(spark, tables_dir, settings), f"{base}/stats_by_type")
     stored = spark.read.parquet(f"{base}/logs").select("threshold_label", "side", *sub.columns)
     # The stage's report: rows, columns and cases of each of the six outputs.
-    sizes = thresholds.split_sizes(stored, [k for k, _ in preset.THRESHOLDS])
+    sizes = thresholds.split_sizes(stored, labels)
     write_delimited(sizes, f"{base}/split_sizes")
     return stored
 
@@ -59,7 +67,8 @@ def threshold_split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_by_type_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each eligible row against its own contract type's threshold (preset region spellings)."""
     splits = thresholds.split_by_type_threshold(listed_log(spark, tables_dir))
-    write_splits(splits, workspace.table_path(spark, tables_dir, "type_threshold_splits"))
+    path = workspace.table_path(spark, tables_dir, "type_threshold_splits")
+    write_splits(splits, path, [k for k, _ in preset.TYPE_THRESHOLDS])
     return splits
 
 
@@ -74,14 +83,14 @@ def _duration_table(durs: DataFrame, by: str, count_name: str) -> DataFrame:
     return durations.duration_stats(durs, by, count_name)
 
 
-def duration_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duration_stats_by_type(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per contract type: listed cases and the mean, median and std of their durations in months.
 
     The table is computed once, stored, and also written as a ';'-separated
     file with a header line next to it in the shared folder.
     """
-    durs = durations.case_durations(listed_log(spark, tables_dir), TYPE)
-    path = workspace.table_path(spark, tables_dir, "duration_stats_by_type")
+    durs = durations.case_durations(listed_log(spark, tables_dir, settings), TYPE)
+    path = workspace.table_path(spark, tables_dir, settings.table("duration_stats_by_type"))
     _duration_table(durs, TYPE, "case_len").write.mode("overwrite").parquet(f"{path}/table")
     stats = spark.read.parquet(f"{path}/table")
     write_delimited(stats, f"{path}/text")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tenderlog import preset, workspace
 from tenderlog.operators import cases
 from tenderlog.plans.stage_one import stored_log
+from tenderlog.settings import DEFAULT, Settings
 from tenderlog.sources.catalogue import load_table
 from tenderlog.sources.logstore import read_event_log, write_delimited, write_event_log
 
@@ -21,12 +22,12 @@ def listed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, ID_TABLE)
 
 
-def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False) -> str:
+def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False, settings: Settings = DEFAULT) -> str:
     """Write the sorted sub-log to the shared folder and return its path."""
-    path = workspace.table_path(spark, tables_dir, "event_log_listed")
+    path = workspace.table_path(spark, tables_dir, settings.table("event_log_listed"))
     if not force and workspace.is_complete(spark, path):
         return path
-    log = stored_log(spark, tables_dir, dedup=True)
+    log = stored_log(spark, tables_dir, True, settings)
     sub = cases.filter_by_case_ids(log, listed_ids(spark, tables_dir), ID_COL)
     write_event_log(sub, path)
     # The stage's report: rows and distinct cases kept, next to the sub-log.
@@ -38,18 +39,18 @@ def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False) ->
     return path
 
 
-def listed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listed_log(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The stored sub-log, distinct rows, with the fixed log types."""
-    return read_event_log(spark, run_stage_two(spark, tables_dir), dedup=False)
+    return read_event_log(spark, run_stage_two(spark, tables_dir, settings=settings), dedup=False)
 
 
-def select_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def select_listed_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stage two: distinct log rows whose case id equals a listed id exactly.
 
     Runs the stage (the sorted sub-log is written to the shared folder) and
     returns the stored sub-log.
     """
-    return read_event_log(spark, run_stage_two(spark, tables_dir, force=True), dedup=False)
+    return read_event_log(spark, run_stage_two(spark, tables_dir, True, settings), dedup=False)
 
 
 def listed_case_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -222,6 +222,11 @@ PROFILED_COLUMNS = {
     "subcontracts": ["cod_categoria", "descrizione_categoria"],
     "variants": ["cod_motivo_variante", "motivo_variante"],
 }
+# The same for sources that arrive as raw export files, by the start of the file name.
+PROFILED_EXPORTS = {
+    "ECONOMIC_OPERATOR": ["ruolo", "tipo_soggetto"],
+    "WORK_CATEGORY": ["id_categoria", "descrizione", "cod_tipo_categoria", "descrizione_tipo_categoria"],
+}
 
 # Types of catalogue columns that are not text, for catalogues delivered as
 # delimited text files (every other column stays text, so codes keep their

@@ -95,40 +95,10 @@ def _bucket(col: str = preset.CASE_COL, buckets: int = ARRIVAL_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _arrived(
-    spark: SparkSession,
-    state: str,
-    table: str,
-    upto: int,
-    before: bool = False,
-    schema: T.StructType | None = None,
-    buckets: list[int] | None = None,
-) -> DataFrame | None:
-    """Rows of ``table`` stored by batches up to ``upto`` (or before it), optionally only some buckets."""
-    path = f"{state}/arrivals/{table}"
-    if not _exists(spark, path):
-        return None
-    if schema is not None:
-        full = T.StructType(
-            schema.fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-        )
-        df = spark.read.schema(full).parquet(path)
-    else:
-        df = spark.read.parquet(path)
-    cond = F.col("batch_id") < upto if before else F.col("batch_id") <= upto
-    if buckets is not None and "bucket" in df.columns:
-        cond = cond & F.col("bucket").isin(buckets)
-    return df.where(cond).drop("batch_id", "bucket")
-
-
-def _batch_rows(
-    spark: SparkSession, state: str, table: str, batch_id: int, schema: T.StructType | None = None
-) -> DataFrame:
-    path = f"{state}/arrivals/{table}/batch_id={batch_id}"
-    if schema is not None:
-        full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-        return spark.read.schema(full).parquet(path).drop("bucket")
-    return spark.read.parquet(path)
+def _arrivals(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
+    """All stored rows with their batch, table and bucket, by which the store is partitioned."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(full).parquet(f"{state}/arrivals")
 
 
 # --- the stage-one log kept current -------------------------------------------------
@@ -150,17 +120,16 @@ def maintain_event_log(
     attributes and length; a tender that stops qualifying keeps no rows.
     """
     stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
-    schemas = {t: T.StructType([stream.schema[c] for c in cols]) for t, cols in columns.items()}
     versions = KeyedVersions(f"{state}/log", "case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
-        # Each table's rows go to the arrivals store first (each write reads only
-        # that table's new files), partitioned by a bucket of the tender id; the
-        # rest of the batch reads the stored rows.
-        for t, df in _split_tables(batch, columns).items():
-            write_batch(df.withColumn("bucket", _bucket(buckets=buckets)), f"{state}/arrivals/{t}", batch_id, ["bucket"])
-        fresh = {t: _batch_rows(bspark, state, t, batch_id, schemas[t]) for t in columns}
+        # One write stores the rows of all tables; everything else reads them from there.
+        write_batch(
+            batch.withColumn("bucket", _bucket(buckets=buckets)), f"{state}/arrivals", batch_id, [TABLE_COL, "bucket"]
+        )
+        arrived = _arrivals(bspark, state, stream.schema)
+        fresh = _split_tables(arrived.where(F.col("batch_id") == batch_id), columns)
         write_batch(
             events.unreadable_times(events.distinct_sources(fresh)),
             f"{state}/quarantine",
@@ -170,11 +139,9 @@ def maintain_event_log(
         # At most ``buckets`` small integers: the buckets whose stored rows this
         # batch must read; the others are pruned by partition.
         needed = [r[0] for r in touched.select(_bucket(buckets=buckets).alias("b")).distinct().collect()]
+        known = arrived.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed))
         tenders = {
-            t: _arrived(bspark, state, t, batch_id, schema=schemas[t], buckets=needed).join(
-                touched, preset.CASE_COL, "left_semi"
-            )
-            for t in columns
+            t: df.join(touched, preset.CASE_COL, "left_semi") for t, df in _split_tables(known, columns).items()
         }
         # Classify the touched tenders' times once, then rebuild their log from it.
         staged_path = f"{state}/staged/batch_id={batch_id}"
@@ -209,11 +176,14 @@ def maintain_daily_activity_counts(
     An event is on time when its record was loaded at most thirty days
     after the time it records, so each day closes thirty days after it.
     Records identical to one received earlier are dropped by the stream's
-    own deduplication (its state store holds the rows seen), so each batch
-    costs only its new rows.
+    own deduplication, so each batch costs only its new rows.  The state store
+    holds two numbers for each row seen.
     """
     stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
-    fresh_rows = stream.dropDuplicates()
+    # 128 bits stand for a row; nulls are marked, as a hash skips them.
+    content = [*stream.columns, *[F.col(c).isNull() for c in stream.columns]]
+    row_ids = {f"_id{i}": F.xxhash64(F.lit(i), *content) for i in (1, 2)}
+    fresh_rows = stream.withColumns(row_ids).dropDuplicates([*row_ids]).drop(*row_ids)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The new distinct rows are written once (the stateful deduplication runs

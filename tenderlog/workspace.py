@@ -104,9 +104,12 @@ def stream_state_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{key}/{name}"
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its success marker exists)."""
+    return exists(spark, f"{path}/_SUCCESS")
