@@ -10,13 +10,15 @@ from zlib import crc32
 
 import numpy as np
 
+from tenderlog.llm.memory import forget_rare
+
 TOKEN = re.compile(r"[\w+/.\-]+|[^\s\w]")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Hashed features of one kind, and kinds: of the token, of the one before it, of the one after it, of the file.
 SPACE = 1 << 13
 OWN, BEFORE, AFTER, FILE = range(4)
-#: Token scores that one Python worker remembers.
-KNOWN = 1 << 20
+#: Tokens whose scores one Python worker remembers, also while later jobs need its memory.
+KNOWN = 1 << 18
 
 
 def shape(word: str) -> str:
@@ -112,8 +114,7 @@ class Decoder:
         words = TOKEN.findall(text)
         if not words:
             return []
-        if len(self._place) > KNOWN:  # between texts, so the places of one text stay valid
-            self._place.clear()
+        forget_rare(self._place, KNOWN)  # between texts, so the places of one text stay valid
         places = list(map(self._place.get, words))
         if None in places:
             self._learn({w for w, p in zip(words, places) if p is None})

@@ -8,9 +8,11 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from tenderlog.llm.memory import forget_rare
+
 #: The id that ends each document.
 END_ID = 1
-#: Words whose ids one Python worker remembers; the memory is emptied when it is full.
+#: Words whose ids one Python worker remembers.
 KNOWN_WORDS = 1_000_000
 ID = np.dtype("<u4")
 
@@ -72,11 +74,10 @@ class Encoder:
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self._known.get, words))
         if None in ids:
-            new = list({w for w, x in zip(words, ids) if x is None})
-            if len(self._known) > KNOWN_WORDS:
-                self._known.clear()
-                new = list(set(words))
-            self._learn(new)
+            new = {w for w, x in zip(words, ids) if x is None}
+            if forget_rare(self._known, KNOWN_WORDS):
+                new = {w for w in words if w not in self._known}
+            self._learn(list(new))
             ids = map(self._known.__getitem__, words)
         return b"".join(ids) + self._end
 
