@@ -6,11 +6,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenderlog.llm.storage import bounded_sample
+from tenderlog.llm.storage import bounded_sample, stored
 from tenderlog.llm.tagger import decoder, train
 
 #: Kinds in the order that equal starts are listed: pattern, group that must be long enough, its least length.
@@ -28,8 +28,8 @@ RULES = {
 }
 #: What the tagger adds.
 LEARNED = "learned"
-#: Texts that the tagger is trained on.
-SAMPLE = 4_000
+#: Texts that the tagger is trained on: those in which the rules find secrets, and others.
+WITH, WITHOUT = 1_000, 4_000
 
 SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -44,23 +44,47 @@ def rule_matches(text: str) -> list[tuple[str, re.Match]]:
     return found
 
 
+def rules_match(text: Column) -> Column:
+    """True for texts in which :func:`rule_matches` finds something, told without Python."""
+    found = F.lit(False)
+    for pattern, group, least in RULES.values():
+        flags = "(?i)" if pattern.flags & re.IGNORECASE else ""
+        parts = F.regexp_extract_all(text, F.lit(flags + pattern.pattern), F.lit(group))
+        found |= F.exists(parts, lambda x: F.length(x) >= least)
+    return found
+
+
 def _secret_parts(text: str) -> list[tuple[int, int]]:
     """The secrets themselves, without the names they are assigned to."""
     return [m.span(RULES[kind][1]) for kind, m in rule_matches(text)]
 
 
+def training_texts(docs: DataFrame) -> list[str]:
+    """Up to ``WITH`` texts of ``docs`` (doc_id, text) that hold secrets, and up to ``WITHOUT`` others.
+
+    The rules look at every document, so there is something to learn from
+    however rare secrets are.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text <> ''")
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    marks = stored(texts.select("key", rules_match(F.col("text")).alias("secret")), "marks").distinct()
+    chosen = [bounded_sample(marks.where(F.col("secret") == k), F.col("key"), n) for k, n in ((True, WITH), (False, WITHOUT))]
+    few = F.broadcast(chosen[0].union(chosen[1]).select("key"))  # two samples of bounded size
+    rows = texts.join(few, "key").dropDuplicates(["key"]).collect()
+    return [r["text"] for r in sorted(rows)]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: an array of kind, start and end (code points, end exclusive) by start.
 
     ``docs`` has doc_id and text. Rules find assigned passwords, access keys
     and long hexadecimal strings. A tagger learns from what the rules find in
-    a bounded sample how secrets and their surroundings look, and adds spans
+    bounded samples how secrets and their surroundings look, and adds spans
     that touch none of the rules' ones. Null and empty texts have none. An
     existing column ``secrets`` is replaced.
     """
     docs = docs.drop("secrets")
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text <> ''")
-    sample = [r[0] for r in bounded_sample(texts, F.col("doc_id"), SAMPLE).select("text").collect()]
+    sample = training_texts(docs)
     tagger = train(sample, [_secret_parts(t) for t in sample])
     weights, moves = tagger.weights.tobytes(), tagger.moves.tobytes()
     names = docs.columns
