@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlog.llm.storage import bounded_sample, stored
+from tenderlog.llm.storage import sample_each, stored
 
-#: Texts of known language that the letter statistics are taken from, and hashed groups of three bytes.
+#: Texts of each language that the letter statistics are taken from, and hashed groups of three bytes.
 SAMPLE, GRAMS = 4_000, 1 << 16
 #: Weight of the text evidence: neighbouring groups of letters repeat each other's evidence.
 TEMPER = 0.1
@@ -52,13 +52,14 @@ def visible_text(page: str) -> str:
 
 
 def train_letters(docs: DataFrame) -> Letters:
-    """Letter statistics from about ``SAMPLE`` rows of ``docs`` (doc_id, text, lang)."""
+    """Letter statistics of every language in ``docs`` (doc_id, text, lang), from about ``SAMPLE`` rows of each."""
     known = docs.where("text <> '' and lang is not null").select("doc_id", "text", "lang")
-    rows = bounded_sample(known, F.col("doc_id"), SAMPLE).collect()
-    languages = sorted({r["lang"] for r in rows}) or ["und"]
-    counts = np.full((GRAMS, len(languages)), 0.5)
-    for r in rows:
-        counts[:, languages.index(r["lang"])] += np.bincount(_grams(r["text"]), minlength=GRAMS)
+    found: dict[str, np.ndarray] = {}
+    for r in sample_each(known, "lang", F.struct("doc_id", "text"), SAMPLE).toLocalIterator():
+        found.setdefault(r["lang"], np.full(GRAMS, 0.5))
+        found[r["lang"]] += np.bincount(_grams(r["text"]), minlength=GRAMS)
+    languages = sorted(found) or ["und"]
+    counts = np.stack([found.get(x, np.full(GRAMS, 0.5)) for x in languages], axis=1)
     return Letters(languages, np.log(counts / counts.sum(axis=0)))
 
 

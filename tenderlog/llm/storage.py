@@ -35,3 +35,17 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     hashed = F.xxhash64(key, F.lit(17))
     last = df.select(hashed.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
     return df.where(hashed <= F.lit(last)).limit(rows)
+
+
+def sample_each(df: DataFrame, group: str, key: Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of each value of the column ``group``, and all rows of a smaller group.
+
+    However large the table, no value is left out: its smallest hash of ``key``
+    always counts. Rows of a group with equal keys count once. Null is no value.
+    """
+    marked = df.withColumn("__hash", F.xxhash64(key, F.lit(17)))
+    # Hashes spread evenly over 64 bits, so the size of a group tells where its share ends.
+    end = ((F.lit(float(rows)) / F.count("*") - 0.5) * 2.0**64).try_cast("long")
+    last = F.when(F.count("*") <= rows, F.max("__hash")).otherwise(F.greatest(F.min("__hash"), end))
+    limits = F.broadcast(marked.groupBy(group).agg(last.alias("__last")))  # one row for each group
+    return marked.join(limits, group).where("__hash <= __last").dropDuplicates([group, "__hash"]).select(df.columns)
