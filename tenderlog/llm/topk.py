@@ -92,22 +92,25 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
     floor(scale * x). Returns query_id, rank (from 1), vec_id and score; equal
     scores are ranked by vec_id, and a query never finds its own vec_id. Rows
     without vec_id, and vectors that are null or hold null or non-finite
-    components, take no part. Of rows that repeat a vec_id the smallest vector
-    counts. Missing components of shorter vectors count as zero.
+    components, take no part. Rows that share a vec_id but differ in their
+    vectors are ranked each by its own score, so a vec_id can be found more than
+    once; exact repeats count once. Of queries that share a vec_id the smallest
+    vector asks. Missing components of shorter vectors count as zero.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
         whole = vector.isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(whole)
-        return rows.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        return rows.where("vec_id is not null")
 
     blocks = lambda rows: rows.mapInArrow(lambda b: _blocks(b, scale), "block binary")
     spark = vectors.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    held = stored(blocks(usable(vectors)).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts))), "rows")
+    held = stored(blocks(usable(vectors).distinct()).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts))), "rows")
     # Each part of the rows meets every block of queries, so these travel once to each part.
-    asked = stored(blocks(usable(queries)), "queries")
+    asking = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = stored(blocks(asking), "queries")
     asked = asked.select(F.col("block").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     found = held.join(asked, "part").select("asked", "block").mapInArrow(
         lambda b: _search(b, k), "query_id long, vec_id long, score long"

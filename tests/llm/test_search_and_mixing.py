@@ -32,6 +32,13 @@ def test_top_scores_match_all_products(spark):
     assert top_scores(table.limit(0), table).collect() == []
 
 
+def test_every_vector_of_a_repeated_id_is_ranked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.5, 0.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, [2.0, 0.0]), (1, [9.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_scores(table, table.where("vec_id = 1"), k=3, scale=2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 12), (1, 2, 3, 8), (1, 3, 2, 2)]
+
+
 def test_shards_get_even_shares_and_stay_when_one_leaves():
     names = [f"shard {i}" for i in range(10)]
     table = fill_table(names, 997)
