@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlog.llm import language, mixing, packing, secrets, sharding, simhash, token_files, topk, toxicity, vector_dedup
-from tenderlog.llm.storage import new_folder
+from tenderlog.llm import (
+    clusters,
+    codebooks,
+    extraction,
+    language,
+    mixing,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+    topk,
+    toxicity,
+    vector_dedup,
+)
+from tenderlog.llm.storage import new_folder, stored
 
 #: Shards that a training job reads side by side.
 SHARDS = [f"shard-{i:03}" for i in range(64)]
@@ -86,3 +102,37 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, with letter statistics learned from the documents."""
     letters = language.train_letters(_read(spark, tables_dir, "documents"))
     return language.identify_languages(_read(spark, tables_dir, "pages"), letters)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with what they lose in all and for each label."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    books = codebooks.learn_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = stored(codebooks.encode_vectors(vectors, books, scale=4096), "codes")
+    labels = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = extraction.extract_text(_read(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of all vectors, with how tight each of them and all together are."""
+    found, centroids = clusters.cluster_vectors(_read(spark, tables_dir, "embeddings"), clusters=16, rounds=3, scale=64)
+    found = stored(found, "clusters")
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    sums = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
+    facts = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+    return found.join(F.broadcast(facts), "cluster").select(columns)  # one row for each cluster
