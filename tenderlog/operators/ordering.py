@@ -21,9 +21,13 @@ def index_within_group(
     order: list[Column],
     index_name: str = "index",
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add a 1-based position of each row within its group in ``order``.
 
+    With ``weight``, a column of whole numbers, a row stands for so many and is
+    given the position of its last one.
+
     Rows equal in ``group`` and all ``order`` keys receive distinct positions
     in an arbitrary mutual order.  The range-partitioned rows are
     checkpointed to the session's checkpoint folder, which fixes each row's
@@ -40,13 +44,14 @@ def index_within_group(
         .checkpoint(eager=True)
     )
     w = Window.partitionBy("_piece", group).orderBy(*order)
-    local = pieces.withColumn("_local", F.row_number().over(w))
-    counts = pieces.groupBy("_piece", group).agg(F.count(F.lit(1)).alias("_n"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = pieces.withColumn("_local", F.sum(weight).over(upto) if weight else F.row_number().over(w))
+    counts = pieces.groupBy("_piece", group).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col("_piece").alias("_o_piece"),
         F.col(group).alias("_o_group"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
     )
     # Null-safe on the group, so rows with a null group are numbered as one group.
     cond = (F.col("_piece") == F.col("_o_piece")) & F.col(group).eqNullSafe(F.col("_o_group"))

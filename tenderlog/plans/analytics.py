@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tenderlog import preset, workspace
 from tenderlog.functions import duration_units, parse_event_time
@@ -29,11 +30,10 @@ def indexed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared folder; the position, directly-follows and variant jobs read it.
     """
     path = workspace.table_path(spark, tables_dir, "indexed_log")
-    if not workspace.is_complete(spark, path):
-        index_within_group(
-            stored_log(spark, tables_dir), "case_id", cases.case_order(), index_name="event_index"
-        ).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if workspace.is_complete(spark, path):
+        return spark.read.schema(StructType([*LOG_SCHEMA, StructField("event_index", LongType())])).parquet(path)
+    log = stored_log(spark, tables_dir)
+    return workspace.save(index_within_group(log, "case_id", cases.case_order(), "event_index"), tables_dir, "indexed_log")
 
 
 def sorted_log_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

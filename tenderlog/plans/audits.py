@@ -76,9 +76,7 @@ def profile_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded = events.clean_notices(df) if name == preset.NOTICES else dedup_rows(df)
         frames.append(profile.profile(loaded, name))
     result = profile.union_all(frames)
-    path = workspace.table_path(spark, tables_dir, "catalogue_profiles")
-    result.write.mode("overwrite").partitionBy("file_name").parquet(path)
-    return spark.read.parquet(path).select(*result.columns)
+    return workspace.save(result, tables_dir, "catalogue_profiles", "file_name")
 
 
 def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +135,7 @@ def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "unreadable",
             )
         )
-    path = workspace.table_path(spark, tables_dir, "quarantine_time_text")
-    profile.union_all(bad).write.mode("overwrite").parquet(path)
+    workspace.save(profile.union_all(bad), tables_dir, "quarantine_time_text")
     return profile.union_all(frames)
 
 
@@ -249,9 +246,7 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
             profile.value_frequencies(loaded, cols).select(F.lit(name).alias("table_name"), "*")
         )
     result = profile.union_all(frames)
-    path = workspace.table_path(spark, tables_dir, "value_frequencies")
-    result.write.mode("overwrite").partitionBy("table_name").parquet(path)
-    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
+    return workspace.save(result, tables_dir, "value_frequencies", "table_name")
 
 
 def case_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,10 +307,10 @@ def awards_before_notice(spark: SparkSession, tables_dir: str) -> DataFrame:
     relation, 'before' or 'same_day'.
     """
     from tenderlog.operators.cases import order_struct
-    from tenderlog.plans.stage_one import staged_events_path, stored_events
+    from tenderlog.plans.stage_one import read_staged, stored_events
 
     stored_events(spark, tables_dir)
-    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    staged = read_staged(spark, tables_dir)
     kind, name = F.col("kind"), F.col("event_name")
     is_notice = kind.isin("notice", "notice_outside_cohort")
     is_award = (kind == "lifecycle") & (name == "AWARDS")

@@ -71,21 +71,20 @@ def case_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: case_id, role ('held_out' or 'running'), actual_months (null
     when running), predicted_months, baseline_months (mean of the training
-    durations).
+    durations).  Without a completed tender to learn from, both are null.
     """
     # Stored rather than cached: read back, the examples are split by file
     # size (few partitions for a small catalogue, many for a large one), and
     # every boosting pass reads them instead of recomputing the log joins.
-    path = workspace.table_path(spark, tables_dir, "duration_model_examples")
-    case_examples(stored_log(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    examples = spark.read.parquet(path)
+    examples = workspace.save(case_examples(stored_log(spark, tables_dir)), tables_dir, "duration_model_examples")
     completed = examples.where(F.col("completed"))
     train = completed.where(F.col("bucket") >= HOLD_OUT_PERCENT)
-    model = duration_pipeline().fit(train)
     baseline = train.agg(F.avg("duration_months")).first()[0]
-    scored = model.transform(
-        examples.where(~F.col("completed") | (F.col("bucket") < HOLD_OUT_PERCENT))
-    )
+    wanted = examples.where(~F.col("completed") | (F.col("bucket") < HOLD_OUT_PERCENT))
+    if baseline is None:
+        scored = wanted.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = duration_pipeline().fit(train).transform(wanted)
     return scored.select(
         "case_id",
         F.when(F.col("completed"), F.lit("held_out")).otherwise(F.lit("running")).alias("role"),

@@ -14,6 +14,7 @@ from tenderlog.operators import cases, events
 from tenderlog.settings import DEFAULT, Settings
 from tenderlog.sources.catalogue import load_catalogue, load_table
 from tenderlog.sources.logstore import (
+    STAGED_SCHEMA,
     conform_log,
     read_event_log,
     write_delimited,
@@ -50,12 +51,12 @@ def stored_events(
     events, so every source is scanned and deduplicated exactly once and a
     lost executor recomputes from here, not from the sources.
     """
-    path = staged_events_path(spark, tables_dir, settings)
-    if force or not workspace.is_complete(spark, path):
+    if force or not workspace.is_complete(spark, staged_events_path(spark, tables_dir, settings)):
         src = distinct_sources(spark, tables_dir)
         settings.check(src)
-        events.classify_times(src, settings.cohort, settings.event_sources).write.mode("overwrite").partitionBy("kind").parquet(path)
-    staged = spark.read.parquet(path)
+        found = events.classify_times(src, settings.cohort, settings.event_sources)
+        workspace.save(found, tables_dir, settings.table("staged_events"), "kind")
+    staged = read_staged(spark, tables_dir, settings)
     cols = events.EVENT_COLUMNS
     return (
         staged.where(F.col("kind") == "notice").select(*cols),
@@ -67,10 +68,15 @@ def staged_events_path(spark: SparkSession, tables_dir: str, settings: Settings
     return workspace.table_path(spark, tables_dir, settings.table("staged_events"))
 
 
+def read_staged(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """All classified time values as :func:`stored_events` wrote them."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(staged_events_path(spark, tables_dir, settings))
+
+
 def unreadable_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time quarantine of stage one: table, column, case id and the unreadable text."""
     stored_events(spark, tables_dir)
-    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    staged = read_staged(spark, tables_dir)
     return staged.where(F.col("kind") == "unreadable").select(
         "table_name", "column_name", "case_id", "time_text"
     )
@@ -106,7 +112,7 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose 'unreadable' part is the quarantine of unreadable time text.
     """
     stored_events(spark, tables_dir)
-    staged = spark.read.parquet(staged_events_path(spark, tables_dir))
+    staged = read_staged(spark, tables_dir)
     return staged.where(F.col("kind") != "unreadable").select(*events.EVENT_COLUMNS)
 
 
@@ -129,10 +135,12 @@ def run_stage_one(spark: SparkSession, tables_dir: str, force: bool = False, set
     paths = stage_one_paths(spark, tables_dir, settings)
     if not force and all(workspace.is_complete(spark, p) for p in paths.values()):
         return paths["log"]
-    write_event_log(log_parts(spark, tables_dir, force, settings).log, paths["log"])
-    stored = read_event_log(spark, paths["log"], dedup=False)
-    write_delimited(stored.select("case_id"), paths["case_ids"])
-    return paths["log"]
+    log = log_parts(spark, tables_dir, force, settings).log
+    path = workspace.new_path(spark, tables_dir, settings.table("event_log"))
+    write_event_log(log, path)
+    stored = read_event_log(spark, path, dedup=False)
+    write_delimited(stored.select("case_id"), workspace.new_path(spark, tables_dir, settings.table("event_log_caseids")))
+    return path
 
 
 def stored_log(
@@ -164,7 +172,7 @@ def export_log_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_ids_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each case id of the stage-one log once, also written as a one-column file."""
     ids = stored_log(spark, tables_dir).select("case_id").distinct()
-    path = workspace.table_path(spark, tables_dir, "event_log_caseids_distinct")
+    path = workspace.new_path(spark, tables_dir, "event_log_caseids_distinct")
     write_delimited(ids, path)
     from tenderlog.sources.logstore import read_delimited
 
@@ -173,7 +181,7 @@ def case_ids_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reload_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the stage-one log and read it back deduplicated, as later stages resume."""
-    path = workspace.table_path(spark, tables_dir, "event_log_reload")
+    path = workspace.new_path(spark, tables_dir, "event_log_reload")
     write_event_log(log_parts(spark, tables_dir).log, path)
     return read_event_log(spark, path, dedup=True)
 

@@ -48,10 +48,10 @@ def threshold_splits(spark: SparkSession, tables_dir: str, settings: Settings =
     sub = listed_log(spark, tables_dir, settings)
     splits = thresholds.split_by_thresholds(sub, settings.split_regions, settings.thresholds)
     labels = [k for k, _ in settings.thresholds]
-    base = workspace.table_path(spark, tables_dir, settings.table("threshold_splits"))
+    base = workspace.new_path(spark, tables_dir, settings.table("threshold_splits"))
     write_splits(splits, f"{base}/logs", labels)
     write_delimited(duration_stats_by_type(spark, tables_dir, settings), f"{base}/stats_by_type")
-    stored = spark.read.parquet(f"{base}/logs").select("threshold_label", "side", *sub.columns)
+    stored = spark.read.schema(splits.schema).parquet(f"{base}/logs").select("threshold_label", "side", *sub.columns)
     # The stage's report: rows, columns and cases of each of the six outputs.
     sizes = thresholds.split_sizes(stored, labels)
     write_delimited(sizes, f"{base}/split_sizes")
@@ -67,7 +67,7 @@ def threshold_split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_by_type_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each eligible row against its own contract type's threshold (preset region spellings)."""
     splits = thresholds.split_by_type_threshold(listed_log(spark, tables_dir))
-    path = workspace.table_path(spark, tables_dir, "type_threshold_splits")
+    path = workspace.new_path(spark, tables_dir, "type_threshold_splits")
     write_splits(splits, path, [k for k, _ in preset.TYPE_THRESHOLDS])
     return splits
 
@@ -90,10 +90,9 @@ def duration_stats_by_type(spark: SparkSession, tables_dir: str, settings: Setti
     file with a header line next to it in the shared folder.
     """
     durs = durations.case_durations(listed_log(spark, tables_dir, settings), TYPE)
-    path = workspace.table_path(spark, tables_dir, settings.table("duration_stats_by_type"))
-    _duration_table(durs, TYPE, "case_len").write.mode("overwrite").parquet(f"{path}/table")
-    stats = spark.read.parquet(f"{path}/table")
-    write_delimited(stats, f"{path}/text")
+    name = settings.table("duration_stats_by_type")
+    stats = workspace.save(_duration_table(durs, TYPE, "case_len"), tables_dir, name)
+    write_delimited(stats, workspace.new_path(spark, tables_dir, f"{name}_text"))
     return stats
 
 

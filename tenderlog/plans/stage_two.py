@@ -27,6 +27,7 @@ def run_stage_two(spark: SparkSession, tables_dir: str, force: bool = False, set
     path = workspace.table_path(spark, tables_dir, settings.table("event_log_listed"))
     if not force and workspace.is_complete(spark, path):
         return path
+    path = workspace.new_path(spark, tables_dir, settings.table("event_log_listed"))
     log = stored_log(spark, tables_dir, True, settings)
     sub = cases.filter_by_case_ids(log, listed_ids(spark, tables_dir), ID_COL)
     write_event_log(sub, path)

@@ -23,6 +23,10 @@ LOG_SCHEMA = T.StructType(
         T.StructField("case_len", T.LongType()),
     ]
 )
+#: Time values of the sources, classified; see :func:`tenderlog.operators.events.classify_times`.
+STAGED_SCHEMA = T.StructType(LOG_SCHEMA.fields[:-1])
+for _name in ("table_name", "column_name", "time_text", "kind"):
+    STAGED_SCHEMA = STAGED_SCHEMA.add(_name, T.StringType())
 
 
 def conform_log(log: DataFrame) -> DataFrame:

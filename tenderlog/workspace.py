@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,12 +85,36 @@ def run_id(spark: SparkSession) -> str:
     return rid
 
 
+#: The newest copy of each table that this process has written.
+_newest: dict[str, str] = {}
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return f"{shared_dir(spark)}/runs/{run_id(spark)}/{_fingerprint(spark, tables_dir)}/{name}"
+
+
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A place in the shared folder for a table this run derives from ``tables_dir``.
+    """Where the newest copy of a table lies that this run derived from ``tables_dir``."""
+    table = _table(spark, tables_dir, name)
+    return _newest.get(table, table)
 
-    Scoped to the run, so rewriting it only ever replaces files this run made.
+
+def new_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """An unused place for another copy of a table, from now on the newest.
+
+    Earlier copies stay, since results that were returned before may still read them.
     """
-    return f"{shared_dir(spark)}/runs/{run_id(spark)}/{_fingerprint(spark, tables_dir)}/{name}"
+    table = _table(spark, tables_dir, name)
+    _newest[table] = f"{table}/{uuid.uuid4().hex}"
+    return _newest[table]
+
+
+def save(df: DataFrame, tables_dir: str, name: str, *by: str) -> DataFrame:
+    """Write another copy of a table, in folders of the columns ``by``, and read it back."""
+    spark = df.sparkSession
+    path = new_path(spark, tables_dir, name)
+    df.write.partitionBy(*by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stream_state_path(spark: SparkSession, tables_dir: str, name: str) -> str:
