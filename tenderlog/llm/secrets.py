@@ -74,16 +74,16 @@ def training_texts(docs: DataFrame) -> list[str]:
     return [r["text"] for r in sorted(rows)]
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secrets``: an array of kind, start and end (code points, end exclusive) by start.
+def find_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
+    """Add ``into``: an array of kind, start and end (code points, end exclusive) by start.
 
     ``docs`` has doc_id and text. Rules find assigned passwords, access keys
     and long hexadecimal strings. A tagger learns from what the rules find in
     bounded samples how secrets and their surroundings look, and adds spans
     that touch none of the rules' ones. Null and empty texts have none. An
-    existing column ``secrets`` is replaced.
+    existing column ``into`` is replaced.
     """
-    docs = docs.drop("secrets")
+    docs = docs.drop(into)
     sample = training_texts(docs)
     tagger = train(sample, [_secret_parts(t) for t in sample])
     weights, moves = tagger.weights.tobytes(), tagger.moves.tobytes()
@@ -102,9 +102,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         tag = decoder(weights, moves).spans
         for batch in batches:
             found = [spans(t, tag(t)) for t in (x.as_py() or "" for x in batch.column(at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _SPANS)], [*names, "secrets"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _SPANS)], [*names, into])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("secrets", SPANS)]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(into, SPANS)]))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -121,6 +121,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("kept"))
 
     rest = lambda state: F.concat(state["kept"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    masked = F.aggregate("secrets", start, step, rest)
-    found = find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
-    return found.drop("secrets")
+    masked = F.aggregate("__secrets", start, step, rest)
+    found = find_secrets(docs, "__secrets").withColumn("text", F.when(F.size("__secrets") > 0, masked).otherwise(F.col("text")))
+    return found.drop("__secrets")

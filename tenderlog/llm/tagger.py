@@ -10,7 +10,7 @@ from zlib import crc32
 
 import numpy as np
 
-from tenderlog.llm.memory import forget_rare
+from tenderlog.llm.memory import forget_rare, kept
 
 TOKEN = re.compile(r"[\w+/.\-]+|[^\s\w]")
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -19,35 +19,50 @@ SPACE = 1 << 13
 OWN, BEFORE, AFTER, FILE = range(4)
 #: Tokens whose scores one Python worker remembers, also while later jobs need its memory.
 KNOWN = 1 << 18
+#: Training windows of a text without secrets in them: around so many tokens with digits, and one for so many tokens.
+WITH_DIGITS, APART = 20, 400
 
 
 def shape(word: str) -> str:
     """Letter cases and digits of a word, without repeats: "Ab12c" gives "Aa0a"."""
-    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:64]]
+    if word.isalpha() and word[1:].islower():  # most words, told at once
+        return "Aa" if word[0].isupper() else "a"
+    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word]
     return "".join(c for c, last in zip(kinds, ["", *kinds]) if c != last)
 
 
-def token_features(word: str) -> list[int]:
+def hashed(name: str) -> int:
+    return crc32(name.encode()) % SPACE
+
+
+@lru_cache(maxsize=1 << 14)
+def _form_features(form: str, switches: int, length: int, letters: bool, hexadecimal: bool, long: bool) -> tuple[int, ...]:
+    names = [
+        "bias",
+        f"form {form}",
+        f"switches {switches} length {length}",
+        f"mixed {'0' in form} {letters} {hexadecimal} {long}",
+    ]
+    return tuple(map(hashed, names))
+
+
+def token_features(word: str) -> tuple[int, ...]:
     """Hashed features of one token: shape, length, switches between kinds of characters, text.
 
     Text counts without case, and only in words without digits: no key occurs twice.
     """
     form = shape(word)
-    hexadecimal = not set(word) - set("0123456789abcdef")
-    names = [
-        "bias",
-        f"form {form[:4]}",
-        f"switches {min(len(form), 12) // 2} length {min(len(word).bit_length(), 7)}",
-        f"mixed {any(map(str.isdigit, word))} {any(map(str.isalpha, word))} {hexadecimal} {len(word) >= 12}",
-        f"text {'' if any(map(str.isdigit, word)) else word.lower()[:40]}",
-    ]
-    return [crc32(name.encode()) % SPACE for name in names]
+    text = "" if "0" in form else word.lower()
+    letters = "a" in form or "A" in form
+    size, switches = min(len(word).bit_length(), 7), min(len(form), 12) // 2
+    hexadecimal = not word.strip("0123456789abcdef")
+    return *_form_features(form[:4], switches, size, letters, hexadecimal, len(word) >= 12), hashed(f"text {text}")
 
 
 def file_features(text: str) -> list[int]:
     """Hashed features of a whole text: its length and how often it assigns something."""
     names = [f"length {len(text).bit_length() // 4}", f"assigns {min(8, int(log2(1 + text.count('=') + text.count(':'))))}"]
-    return [crc32(name.encode()) % SPACE for name in names]
+    return [hashed(name) for name in names]
 
 
 @dataclass(frozen=True)
@@ -64,10 +79,10 @@ class Tagger:
         return float(max(0.0, gains.max()))
 
 
-def scores(tagger: Tagger, tokens: list[list[int]], file: list[int]) -> np.ndarray:
+def scores(tagger: Tagger, tokens: list[tuple[int, ...]], file: list[int]) -> np.ndarray:
     """Score of each tag for each token, given the features of all."""
     w = tagger.weights
-    own, left, right = (np.array([w[k][f].sum(axis=0) for f in tokens]) for k in (OWN, BEFORE, AFTER))
+    own, left, right = (np.array([w[k][list(f)].sum(axis=0) for f in tokens]) for k in (OWN, BEFORE, AFTER))
     own = own + w[FILE][file].sum(axis=0)
     own[1:] += left[:-1]
     own[:-1] += right[1:]
@@ -105,9 +120,10 @@ class Decoder:
         first = len(self._place)
         while len(self._scores) < first + len(words):
             self._scores = np.concatenate((self._scores, np.zeros_like(self._scores)))
-        for place, word in enumerate(words, first):
-            self._place[word] = place
-            self._scores[place] = self._tagger.weights[:3, token_features(word)].sum(axis=1)
+        self._place.update(zip(words, range(first, first + len(words))))
+        features = np.array(list(map(token_features, words)))
+        own = self._tagger.weights[:3, features].sum(axis=2)  # kinds x words x tags
+        self._scores[first : first + len(words)] = own.transpose(1, 0, 2)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and end of each tagged secret."""
@@ -140,41 +156,56 @@ class Decoder:
         return [(a, b) for a, b in spans]
 
 
-@lru_cache(maxsize=1)
+def _decoder(weights: bytes, moves: bytes) -> Decoder:
+    return Decoder(Tagger(np.frombuffer(weights).reshape(4, SPACE, 3), np.frombuffer(moves).reshape(3, 3)))
+
+
 def decoder(weights: bytes, moves: bytes) -> Decoder:
     """One decoder for each Python worker, kept from task to task."""
-    return Decoder(Tagger(np.frombuffer(weights).reshape(4, SPACE, 3), np.frombuffer(moves).reshape(3, 3)))
+    return kept(_decoder, weights, moves)
 
 
 def _windows(texts: list[str], secrets: list[list[tuple[int, int]]], width: int) -> tuple[list, list, list]:
-    """Windows of tokens around the secrets, and as many around every 40th token elsewhere."""
+    """Windows of tokens to learn from: around secrets, around some tokens with digits, and at even distances.
+
+    Windows of short texts are filled up with tokens that have the feature
+    ``SPACE``, which no real token has.
+    """
     tokens, files, tags = [], [], []
     for text, spans in zip(texts, secrets):
         found = list(TOKEN.finditer(text))
-        tag = np.zeros(len(found), int)
+        tag = np.zeros(max(width, len(found)), int)
         starts = np.array([m.start() for m in found])
         for a, b in spans:
             i, j = np.searchsorted(starts, (a, b))
             tag[i:j], tag[i : i + 1] = INSIDE, BEGIN
-        odd = [i for i, m in enumerate(found) if any(map(str.isdigit, m[0])) and not tag[i]][:20]
-        for middle in {*np.flatnonzero(tag == BEGIN).tolist(), *odd, *range(0, len(found), 400)}:
+        odd = [i for i, m in enumerate(found) if not tag[i] and any(map(str.isdigit, m[0]))]
+        odd = odd[:: -(-len(odd) // WITH_DIGITS) or 1]
+        for middle in {*np.flatnonzero(tag == BEGIN).tolist(), *odd, *range(0, len(found), APART)}:
             low = max(0, min(middle - width // 2, len(found) - width))
-            if low + width <= len(found):
-                tokens.append([token_features(m[0]) for m in found[low : low + width]])
-                files.append(file_features(text))
-                tags.append(tag[low : low + width])
+            own = [token_features(m[0]) for m in found[low : low + width]]
+            tokens.append(own + [(SPACE,) * len(own[0])] * (width - len(own)))
+            files.append(file_features(text))
+            tags.append(tag[low : low + width])
     return tokens, files, tags
 
 
+def _added(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of ``values`` (one row of tags for each row of places) by place."""
+    each = places.shape[-1]
+    return np.stack([np.bincount(places.ravel(), np.repeat(v.ravel(), each), size) for v in np.moveaxis(values, -1, 0)], axis=1)
+
+
 def train(texts: list[str], secrets: list[list[tuple[int, int]]], steps: int = 120, width: int = 9) -> Tagger:
     """Fit the weights to texts with known secrets by gradient ascent on the likelihood of their tags."""
     tokens, files, tags = _windows(texts, secrets, width)
-    weights, moves = np.zeros((4, SPACE, 3)), np.zeros((3, 3))
+    weights, moves = np.zeros((4, SPACE + 1, 3)), np.zeros((3, 3))
     if not any((t != OUTSIDE).any() for t in tags):
         weights[FILE, :, OUTSIDE] = 100.0  # nothing to learn from: no token is tagged
-        return Tagger(weights, moves)
+        return Tagger(weights[:, :SPACE], moves)
+    weights[OWN, SPACE, 1:] = -100.0  # what fills up a window lies outside
     own, file, gold = np.array(tokens), np.array(files), np.array(tags)
-    n, each = np.arange(len(own))[:, None], np.eye(3)
+    each = np.eye(3)
     observed, steps_seen = each[gold], each[gold[:, :-1]][..., None] * each[gold[:, 1:]][..., None, :]
     memory = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     for _ in range(steps):
@@ -190,13 +221,17 @@ def train(texts: list[str], secrets: list[list[tuple[int, int]]], steps: int = 1
         whole = total(ahead[:, -1], 1)[:, None, None]
         off = observed - np.exp(ahead + behind - whole)
         pairs = ahead[:, :-1, :, None] + moves + (found[:, 1:] + behind[:, 1:])[:, :, None]
-        gradient = np.zeros_like(weights)
-        np.add.at(gradient[OWN], own, off[:, :, None])
-        np.add.at(gradient[BEFORE], own[:, :-1], off[:, 1:, None])
-        np.add.at(gradient[AFTER], own[:, 1:], off[:, :-1, None])
-        np.add.at(gradient[FILE], file, off.sum(axis=1)[:, None])
+        gradient = np.stack(
+            [
+                _added(own, off, SPACE + 1),
+                _added(own[:, :-1], off[:, 1:], SPACE + 1),
+                _added(own[:, 1:], off[:, :-1], SPACE + 1),
+                _added(file, off.sum(axis=1), SPACE + 1),
+            ]
+        )
         slopes = gradient - 0.05 * weights, (steps_seen - np.exp(pairs - whole[..., None])).sum(axis=(0, 1)) - 0.05 * moves
+        slopes[0][:, SPACE] = 0
         for value, slope, past in zip((weights, moves), slopes, memory):
             past += slope * slope
             value += 0.3 * slope / np.sqrt(past)
-    return Tagger(weights, moves)
+    return Tagger(weights[:, :SPACE].copy(), moves)
