@@ -26,8 +26,7 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> I
 
     for batch in batches:
         rows, size = [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encode(text.as_py())
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[at : at + 4 * capacity]
                 length = len(own) // 4

@@ -92,8 +92,7 @@ def _segments(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa
         return pa.RecordBatch.from_pylist([row | {"levels": encode_levels(np.frombuffer(b"".join(ids), ID))}], schema)
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = encode(text.as_py())
+        for doc_id, own in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
             docs.append({"doc_id": doc_id, "start": n, "n_tokens": len(own) // 4})
             ids.append(own)
             n += len(own) // 4

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tenderlog.llm.memory import forget_rare
+from tenderlog.llm.memory import forget_rare, kept
 
 #: The id that ends each document.
 END_ID = 1
 #: Words whose ids one Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1 << 18
+#: Bytes of text that are looked up together, and words that are encoded as one text.
+AT_ONCE, JOINED = 1 << 21, 64
+#: European letters whose small forms are single letters, with a stop or comma at most.
+LETTERS = re.compile("([A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 ID = np.dtype("<u4")
 
 
@@ -31,58 +38,101 @@ class Encoder:
     """Turns texts into little-endian 32-bit ids, each text followed by the end id.
 
     Vocabularies that drop white space encode every word by itself, so each
-    word is encoded once and looked up afterwards. Other vocabularies encode
-    whole texts.
+    distinct word is encoded once and its ids are copied to where it occurs.
+    Other vocabularies encode whole texts.
     """
 
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._known: dict[str, bytes] = {}
         self._end = np.array([END_ID], ID).tobytes()
-        a, e, stop, both, spaced, marked = self._encode(["a", "é", ".", "a é", " \n a", "É."])
+        a, e, stop, both, spaced, marked = map(list, self._encode(["a", "é", ".", "a é", " \n a", "É."]))
         self._by_word = both == a + e and spaced == a
         self._by_letters = marked == e + stop
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        # Ids that end a word, if the vocabulary marks them.
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ids = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(ids.values()) + 1, bool)
+        self._ends[[i for word, i in ids.items() if suffix and word.endswith(suffix)]] = True
+        # The words known, and where the ids of each begin.
+        self._known: dict[str, int] = {}
+        self._starts, self._ids = np.zeros(1, np.int64), np.zeros(0, ID)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, ID).tobytes() for x in found]
+        return [np.array(x.ids, ID) for x in found]
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their numbers for words of letters, many encoded as one text; an id that ends a word tells them apart."""
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        ids, lengths = [np.zeros(0, ID)], [np.zeros(0, np.int64)]
+        for group, found in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self._ends[found]) + 1
+            if len(ends) != len(group):
+                apart = self._encode(group)
+                found, ends = np.concatenate(apart), np.cumsum(list(map(len, apart)))
+            ids.append(found)
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._starts = np.concatenate((self._starts, self._starts[-1] + np.cumsum(lengths)))
+        self._ids = np.concatenate((self._ids, ids))
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+
+    def _copied(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and where those of each end."""
+        first, length = self._starts[places], self._starts[places + 1] - self._starts[places]
+        ends = np.cumsum(length)
+        return self._ids[np.arange(length.sum()) + np.repeat(first - ends + length, length)], ends
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; capitals and a stop or comma at the end need no encoding of their own.
 
-        This holds for European letters without marks of their own, whose small
-        forms are single letters, and vocabularies that ignore case.
+        This holds for vocabularies that ignore case and for words of ``LETTERS``.
         """
-        known, parts = self._known, {}
-        for word in words if self._by_letters else ():
-            head, tail = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")
-            if head.isalpha() and max(head) < "\u0250" and "\u0130" not in head:
-                parts[word] = head.lower(), tail
-        wanted = {part for pair in parts.values() for part in pair if part not in known}
-        wanted.update(word for word in words if word not in parts)
-        wanted = list(wanted)
-        known.update(zip(wanted, self._encode(wanted)))
-        known.update({word: known[head] + known[tail] for word, (head, tail) in parts.items()})
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids of one text; null counts as empty."""
-        if not text:
-            return self._end
-        if not self._by_word:
-            return self._encode([text])[0] + self._end
-        words = text.replace("\n", " ").split(" ")
-        ids = list(map(self._known.get, words))
-        if None in ids:
-            new = {w for w, x in zip(words, ids) if x is None}
-            if forget_rare(self._known, KNOWN_WORDS):
-                new = {w for w in words if w not in self._known}
-            self._learn(list(new))
-            ids = map(self._known.__getitem__, words)
-        return b"".join(ids) + self._end
-
-
-@lru_cache(maxsize=1)
+        parts = {word: m.groups() for word in words if (m := LETTERS.fullmatch(word))} if self._by_letters else {}
+        plain = {word: (head.lower(), tail) for word, (head, tail) in parts.items()}
+        heads = [head for head in dict.fromkeys(head for head, _ in plain.values()) if head not in self._known]
+        self._remember(heads, *self._encode_letters(heads))
+        others = [w for w in dict.fromkeys(["", ".", ",", *words]) if w not in plain and w not in self._known]
+        ids = self._encode(others)
+        self._remember(others, np.concatenate([self._ids[:0], *ids]), np.fromiter(map(len, ids), np.int64, len(ids)))
+        made = [word for word in plain if word not in self._known]
+        ids, ends = self._copied(self._places([part for word in made for part in plain[word]]))
+        self._remember(made, ids, np.diff(ends[1::2], prepend=0))
+
+    def _look_up(self, texts: pa.Array) -> Iterator[bytes]:
+        if forget_rare(self._known, KNOWN_WORDS):
+            self._starts = self._starts[: len(self._known) + 1].copy()
+            self._ids = self._ids[: self._starts[-1]].copy()
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        flat = words.flatten().dictionary_encode()
+        distinct = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in self._known]:
+            self._learn(new)
+        ids, ends = self._copied(self._places(distinct)[flat.indices.to_numpy()])
+        at = 0
+        for last in ends[np.cumsum(pc.list_value_length(words).to_numpy()) - 1].tolist():
+            yield ids[at:last].tobytes() + self._end
+            at = last
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of an Arrow column; null counts as empty."""
+        texts = texts.fill_null("")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(texts):
+            # As many texts as stay within the bound, at least one.
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + AT_ONCE, "right")))
+            part = texts[at:end]
+            yield from self._look_up(part) if self._by_word else (x.tobytes() + self._end for x in self._encode(part.to_pylist()))
+            at = end
+
+
 def encoder(vocabulary: str) -> Encoder:
     """One encoder for each Python worker, kept from task to task."""
-    return Encoder(vocabulary)
+    return kept(Encoder, vocabulary)

@@ -1,5 +1,7 @@
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -86,6 +88,34 @@ def test_fillings_hold_every_length_and_beat_best_fit(counts):
     assert lower_bound(counts, 30) <= found.total() <= best_fit(counts, 30).total()
 
 
+def fewest(pieces, capacity, rooms=()):
+    """The least number of sequences by trying every place for every piece."""
+    if not pieces:
+        return len(rooms)
+    first, rest = pieces[0], pieces[1:]
+    tried = [fewest(rest, capacity, (*rooms, capacity - first))]
+    for i, room in enumerate(rooms):
+        if first <= room and room not in rooms[:i]:
+            tried.append(fewest(rest, capacity, (*rooms[:i], room - first, *rooms[i + 1 :])))
+    return min(tried)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(3, 20), min_size=1, max_size=8))
+def test_search_finds_the_fewest_sequences(pieces):
+    assert pack(Counter(pieces), 20).total() == fewest(sorted(pieces, reverse=True), 20)
+
+
+def test_search_in_many_lengths_needs_little_memory_and_reaches_the_bound():
+    counts = Counter(np.random.default_rng(1).integers(1, 3500, 100_000).tolist())
+    assert best_fit(counts, 4096).total() > lower_bound(counts, 4096)
+    tracemalloc.start()
+    found = pack(counts, 4096)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.total() == lower_bound(counts, 4096) and peak < 50e6
+
+
 def test_completion_finds_a_packing_that_best_fit_misses():
     counts = {6: 2, 5: 2, 4: 2, 3: 2, 2: 2}  # fits 4 sequences of 10: 6+4, 6+4, 5+5, 3+3+2+2
     assert pack(counts, 10).total() == 4
