@@ -21,7 +21,7 @@ TEMPER = 0.1
 #: Pages that a host's or domain's own statistics need to outweigh those of the level above.
 PRIOR_PAGES = 5.0
 
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>")
+_HIDDEN = re.compile(r"<(!--|(?:script|style|template|noscript)\b)", re.IGNORECASE)
 _TAG = re.compile(r"<[^>]*>")
 
 
@@ -46,9 +46,27 @@ def _grams(text: str) -> np.ndarray:
     return (mixed >> np.uint32(16)).astype(np.int64)
 
 
+def _without_hidden(page: str) -> str:
+    """A page without comments and elements that are not shown; what is never closed stays."""
+    kept, at, open_ = [], 0, set()
+    for m in _HIDDEN.finditer(page):
+        kind = m[1].lower()
+        if m.start() < at or kind in open_:
+            continue
+        end = re.compile("-->" if kind == "!--" else rf"</{kind}\s*>", re.IGNORECASE).search(page, m.end())
+        if end:
+            kept.append(page[at : m.start()])
+            at = end.end()
+        else:
+            open_.add(kind)  # no later one ends either
+    return " ".join([*kept, page[at:]])
+
+
 def visible_text(page: str) -> str:
     """The text of a page without scripts, styles, comments and tags."""
-    return html.unescape(_TAG.sub(" ", _HIDDEN.sub(" ", page)))
+    page = _without_hidden(page)
+    end = page.rfind(">") + 1  # behind the last one no tag ends
+    return html.unescape(_TAG.sub(" ", page[:end]) + page[end:])
 
 
 def train_letters(docs: DataFrame) -> Letters:

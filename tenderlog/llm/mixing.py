@@ -47,29 +47,31 @@ def _steps(rates: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0, seed: int = 0
+    docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0, seed: int = 0, into: str = "copy"
 ) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights, in random order.
 
     ``docs`` has doc_id, text and source. How often a document occurs is drawn
     from a Poisson distribution with its source's rate (:func:`source_rates`), by
     a hash of ``seed``, doc_id and text: the same call gives the same mixture.
-    Rows that repeat both are repeated alike. All columns are kept, and ``copy``
+    Rows that repeat both are repeated alike. All columns are kept, and ``into``
     counts a document's copies from 0; an existing column of that name is replaced.
+    With default weights a source of one document beside one of a million is
+    repeated about a thousand times; give ``weights`` to bound it.
     """
     steps = stored(_steps(source_rates(docs, weights, size)), "rates")
     if steps.count() <= FEW_SOURCES:
         steps = F.broadcast(steps)
-    names = [c for c in docs.columns if c.lower() != "copy"]
+    names = [c for c in docs.columns if c.lower() != into.lower()]
     hashed = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
     # 53 bits of the hash make a number in (0, 1); as many copies as there are steps below it.
     draw = (F.shiftrightunsigned(hashed, 11).cast("double") + 0.5) / float(1 << 53)
     drawn = docs.select(*names, hashed.alias("__hash"), draw.alias("__draw"))
-    own = steps.withColumnRenamed("source", "__source")
+    own = steps.select(F.col("source").alias("__source"), F.col("steps").alias("__steps"))
     joined = drawn.join(own, drawn["source"].eqNullSafe(F.col("__source")))
-    copies = F.size(F.filter("steps", lambda x: x < F.col("__draw")))
+    copies = F.size(F.filter("__steps", lambda x: x < F.col("__draw")))
     repeated = joined.withColumn("__copies", copies).where("__copies > 0")
-    repeated = repeated.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    repeated = repeated.withColumn(into, F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     # A random partition and a random place in it: a global shuffle in one exchange.
-    shuffled = repeated.withColumn("__order", F.xxhash64("__hash", "copy")).select(*names, "copy", "__order")
+    shuffled = repeated.withColumn("__order", F.xxhash64("__hash", into)).select(*names, into, "__order")
     return shuffled.repartition("__order").sortWithinPartitions("__order").drop("__order")
