@@ -14,7 +14,7 @@ from tenderlog.operators.trailing import trailing_sums
 from tenderlog.plans.stage_one import clean_tender_notices, log_parts_of_tables, stored_log
 from tenderlog.plans.stage_three import split_by_type_threshold
 from tenderlog.sources.catalogue import dedup_ignoring, load_catalogue, load_table
-from tenderlog.sources.logstore import conform_log
+from tenderlog.sources.logstore import LOG_SCHEMA, conform_log
 
 TIME, REGION, TYPE, AMOUNT = "event_timestamp", "sezione_regionale", "oggetto_principale_contratto", "importo_lotto"
 AUTHORITY = "cf_amministrazione_appaltante"
@@ -46,7 +46,7 @@ def compare_logs(before: DataFrame, after: DataFrame) -> DataFrame:
     Equal rows are counted on both sides before anything meets by case, so a
     large case that is in both logs costs no more than its distinct rows.
     """
-    columns = before.columns
+    columns = LOG_SCHEMA.names
     side = lambda log, old, new: conform_log(log).withColumns({"_old": F.lit(old), "_new": F.lit(new)})
     rows = side(before, 1, 0).unionByName(side(after, 0, 1)).groupBy(*columns)
     counts = rows.agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))

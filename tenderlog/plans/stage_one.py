@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlog import preset, workspace
 from tenderlog.operators import cases, events
-from tenderlog.settings import DEFAULT, Settings
+from tenderlog.settings import DEFAULT, SPECIAL_SECTORS, Settings
 from tenderlog.sources.catalogue import load_catalogue, load_table
 from tenderlog.sources.logstore import (
     STAGED_SCHEMA,
@@ -161,6 +161,11 @@ def build_event_log(spark: SparkSession, tables_dir: str, settings: Settings = D
     return stored_log(spark, tables_dir, settings=settings)
 
 
+def event_log_by_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage one for a study with its own settings: the special sectors, contracts starting with the work."""
+    return build_event_log(spark, tables_dir, SPECIAL_SECTORS)
+
+
 def export_log_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One case id per event of the final log, for the outside text search."""
     run_stage_one(spark, tables_dir)

@@ -48,3 +48,12 @@ class Settings:
 
 
 DEFAULT = Settings()
+
+#: A study of the special sectors, whose contracts start when the work does.
+SPECIAL_SECTORS = Settings(
+    cohort={"settore": ["SPECIALI"], "anno_pubblicazione": [str(year) for year in range(2018, 2025)]},
+    event_sources=[
+        (table, "data_inizio_effettiva" if activity == "CONTRACT_START" else column, activity)
+        for table, column, activity in preset.EVENT_SOURCES
+    ],
+)
