@@ -74,7 +74,8 @@ def profile_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for name, df in _tables(spark, tables_dir, preset.PROFILED_TABLES).items():
         loaded = events.clean_notices(df) if name == preset.NOTICES else dedup_rows(df)
-        frames.append(profile.profile(loaded, name))
+        # Only cleaning can make distinct rows equal again.
+        frames.append(profile.profile(loaded, name, distinct=name != preset.NOTICES))
     result = profile.union_all(frames)
     return workspace.save(result, tables_dir, "catalogue_profiles", "file_name")
 
@@ -141,7 +142,7 @@ def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_lifecycle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lifecycle table: distinct rows, and those whose tender has no notice at all."""
-    notice_ids = (
+    notice_ids = workspace.cut(
         load_table(spark, tables_dir, preset.NOTICES)
         .select(preset.CASE_COL)
         .distinct()
