@@ -17,7 +17,7 @@ def empty(spark):
 
 UNSTATED = [
     "approx_duration_quantiles", "case_duration_model", "scan_csv_exports", "profile_csv_sources",
-    "export_value_frequencies", "export_event_log_csv",
+    "export_value_frequencies", "export_event_log_csv", "lifecycle_alignment", "next_step_forecast", "supplier_concentration",
 ]
 
 
