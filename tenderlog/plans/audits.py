@@ -13,6 +13,7 @@ from tenderlog.functions import (
     time_has_clock,
 )
 from tenderlog.operators import events, profile
+from tenderlog.settings import DEFAULT, Settings
 from tenderlog.sources.catalogue import dedup_rows, load_table
 
 
@@ -232,7 +233,7 @@ def authority_region_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     ).select("cig", code, "notice_region", "authority_region")
 
 
-def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_frequencies(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per profiled table and column, each non-null value's share of the column's non-null rows.
 
     Tables are taken as loaded and cleaned (distinct rows, notices cleaned).
@@ -240,14 +241,14 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     two decimals.  One statistics file per table is written to the shared folder.
     """
     frames = []
-    for name, cols in preset.PROFILED_COLUMNS.items():
+    for name, cols in settings.profiled.items():
         df = load_table(spark, tables_dir, name)
         loaded = events.clean_notices(df) if name == preset.NOTICES else dedup_rows(df)
         frames.append(
             profile.value_frequencies(loaded, cols).select(F.lit(name).alias("table_name"), "*")
         )
     result = profile.union_all(frames)
-    return workspace.save(result, tables_dir, "value_frequencies", "table_name")
+    return workspace.save(result, tables_dir, settings.table("value_frequencies"), "table_name")
 
 
 def case_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,12 +166,12 @@ def event_log_by_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_event_log(spark, tables_dir, SPECIAL_SECTORS)
 
 
-def export_log_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_log_case_ids(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """One case id per event of the final log, for the outside text search."""
-    run_stage_one(spark, tables_dir)
+    run_stage_one(spark, tables_dir, settings=settings)
     from tenderlog.sources.logstore import read_delimited
 
-    return read_delimited(spark, stage_one_paths(spark, tables_dir)["case_ids"])
+    return read_delimited(spark, stage_one_paths(spark, tables_dir, settings)["case_ids"])
 
 
 def case_ids_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,10 +184,10 @@ def case_ids_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delimited(spark, path)
 
 
-def reload_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reload_event_log(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Store the stage-one log and read it back deduplicated, as later stages resume."""
-    path = workspace.new_path(spark, tables_dir, "event_log_reload")
-    write_event_log(log_parts(spark, tables_dir).log, path)
+    path = workspace.new_path(spark, tables_dir, settings.table("event_log_reload"))
+    write_event_log(log_parts(spark, tables_dir, settings=settings).log, path)
     return read_event_log(spark, path, dedup=True)
 
 
@@ -198,15 +198,15 @@ def case_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def first_event_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_event_attributes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per kept case, the first non-null value of each attribute in case order, before filling."""
-    return cases.first_event_values(log_parts(spark, tables_dir).kept_events)
+    return cases.first_event_values(log_parts(spark, tables_dir, settings=settings).kept_events)
 
 
-def excluded_region_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def excluded_region_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Cases that lost rows to the unclassified-region exclusion, and how many."""
-    filled = log_parts(spark, tables_dir).filled
-    is_excluded = F.col("sezione_regionale").isin(preset.EXCLUDED_REGIONS)
+    filled = log_parts(spark, tables_dir, settings=settings).filled
+    is_excluded = F.col("sezione_regionale").isin(settings.excluded_regions)
     return (
         filled.groupBy("case_id")
         .agg(

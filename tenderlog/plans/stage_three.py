@@ -64,11 +64,12 @@ def threshold_split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thresholds.split_sizes(splits, [k for k, _ in preset.THRESHOLDS])
 
 
-def split_by_type_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_by_type_threshold(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each eligible row against its own contract type's threshold (preset region spellings)."""
-    splits = thresholds.split_by_type_threshold(listed_log(spark, tables_dir))
-    path = workspace.new_path(spark, tables_dir, "type_threshold_splits")
-    write_splits(splits, path, [k for k, _ in preset.TYPE_THRESHOLDS])
+    sub = listed_log(spark, tables_dir, settings)
+    splits = thresholds.split_by_type_threshold(sub, settings.split_regions, settings.type_thresholds)
+    path = workspace.new_path(spark, tables_dir, settings.table("type_threshold_splits"))
+    write_splits(splits, path, [k for k, _ in settings.type_thresholds])
     return splits
 
 

@@ -18,14 +18,18 @@ class Settings:
     event_sources: table, time column and activity of each kind of event.
     excluded_regions: regions whose rows the log leaves out.
     thresholds: label and amount of each split.
+    type_thresholds: for each contract type, the amount that splits its rows.
     split_regions: regions whose rows are split.
+    profiled: for tables of the catalogue, the columns whose values are profiled.
     """
 
     cohort: dict[str, list[str]] = field(default_factory=lambda: preset.COHORT_FILTERS)
     event_sources: list[tuple[str, str, str]] = field(default_factory=lambda: preset.EVENT_SOURCES)
     excluded_regions: list[str] = field(default_factory=lambda: preset.EXCLUDED_REGIONS)
     thresholds: list[tuple[str, float]] = field(default_factory=lambda: preset.THRESHOLDS)
+    type_thresholds: list[tuple[str, float]] = field(default_factory=lambda: preset.TYPE_THRESHOLDS)
     split_regions: list[str] = field(default_factory=lambda: preset.SPLIT_REGIONS)
+    profiled: dict[str, list[str]] = field(default_factory=lambda: preset.PROFILED_COLUMNS)
 
     def table(self, name: str) -> str:
         """The name of a stored table under these settings; other settings never read it."""
@@ -40,6 +44,11 @@ class Settings:
                 raise ValueError(f"event source {table} is not an event table")
             if column not in tables[table].columns:
                 raise ValueError(f"event source {table} has no column {column}")
+        for table, columns in self.profiled.items():
+            if table in tables and (missing := sorted(set(columns) - set(tables[table].columns))):
+                raise ValueError(f"profiled table {table} has no column {', '.join(missing)}")
+            if table not in tables and table not in preset.PROFILED_COLUMNS:
+                raise ValueError(f"profiled table {table} is not a table of the catalogue")
         unknown = sorted(set(self.cohort) - set(tables[preset.NOTICES].columns))
         if unknown:
             raise ValueError(f"notices have no column {', '.join(unknown)}")
@@ -56,4 +65,5 @@ SPECIAL_SECTORS = Settings(
         (table, "data_inizio_effettiva" if activity == "CONTRACT_START" else column, activity)
         for table, column, activity in preset.EVENT_SOURCES
     ],
+    profiled={preset.NOTICES: ["cod_cpv", "cf_amministrazione_appaltante"]},
 )

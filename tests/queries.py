@@ -1,9 +1,9 @@
 """Lookup of job functions by query name, for the tests."""
 
-from tenderlog.plans import analytics, audits, contracts, discovery, exports, graphs, models, reviews, stage_one, stage_three, stage_two
+from tenderlog.plans import analytics, audits, contracts, discovery, exports, graphs, models, reviews, stage_one, stage_three, stage_two, study
 from tenderlog.streaming import jobs
 
-MODULES = [stage_one, stage_two, stage_three, audits, analytics, exports, graphs, models, reviews, discovery, contracts, jobs]
+MODULES = [stage_one, stage_two, stage_three, audits, analytics, exports, graphs, models, reviews, discovery, contracts, study, jobs]
 
 
 def job(name):
