@@ -23,7 +23,11 @@ def _strip_comments(text: str) -> str:
 
 def reference_sql(query: str) -> str:
     """The complete SQL text of ``query``."""
-    text = _read(f"{query}.sql")
+    return complete(_read(f"{query}.sql"))
+
+
+def complete(text: str) -> str:
+    """``text`` with the common table expressions that its first line names."""
     first = text.splitlines()[0] if text else ""
     if not first.startswith("-- uses:"):
         return text

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlog import preset, workspace
 from tenderlog.operators import cases
+from tenderlog.operators.mentions import mentioned_ids
 from tenderlog.plans.stage_one import stored_log
 from tenderlog.settings import DEFAULT, Settings
 from tenderlog.sources.catalogue import load_table
@@ -137,3 +138,14 @@ def log_region_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("case_id").alias("cases"))
         .withColumn("in_allow_list", F.coalesce(region.isin(preset.SPLIT_REGIONS), F.lit(False)))
     )
+
+
+def search_journal_texts(spark: SparkSession, tables_dir: str, texts: DataFrame) -> DataFrame:
+    """Find the tenders of the log in journal notices (ted_doc, text): the id list that stage two selects by.
+
+    The texts are stored before the search, and the list after it, in the columns
+    of ``ted_matches``.
+    """
+    texts = workspace.save(texts.select("ted_doc", "text"), tables_dir, "journal_texts")
+    found = mentioned_ids(texts, "text", "ted_doc", stored_log(spark, tables_dir), "case_id")
+    return workspace.save(found.select(F.col("case_id").alias(ID_COL), "ted_doc"), tables_dir, "journal_id_list")

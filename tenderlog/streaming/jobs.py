@@ -23,6 +23,7 @@ from tenderlog.functions import parse_event_time
 from tenderlog.operators import events
 from tenderlog.operators.cases import assemble_log, filter_by_case_ids
 from tenderlog.sources.logstore import LOG_SCHEMA, conform_log
+from tenderlog.streaming.store import DELIVERY, FILE_ROWS, DeliveryStore
 from tenderlog.streaming.tables import KeyedVersions, _exists, is_folder, read_batches, write_batch
 
 TABLE_COL = "_table"
@@ -322,3 +323,46 @@ def stream_listed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
     ids = spark.read.schema("cig_ted string, batch_id int").parquet(path)
     return filter_by_case_ids(stored_log(spark, tables_dir, dedup=True), ids, "cig_ted")
+
+
+# --- the catalogue's yearly deliveries ----------------------------------------------
+
+
+def keep_catalogue(
+    spark: SparkSession, tables_dir: str, state: str, max_files_per_trigger: int | None = None, file_rows: int = FILE_ROWS
+) -> tuple[DeliveryStore, dict[str, list[str]]]:
+    """Take all records that arrived into the store; returns it with the columns of each table.
+
+    A record belongs to the delivery of the calendar year in which it was
+    loaded (0 if it has no load time). A micro-batch may hold several of these,
+    as the first one does; they are taken one after another, oldest first.
+    """
+    stream, columns = _tables_stream(spark, tables_dir, preset.EVENT_TABLES, max_files_per_trigger)
+    order = [TABLE_COL, DELIVERY, preset.LOAD_TIME_COL, preset.CASE_COL]
+    store = DeliveryStore(f"{state}/store", stream.schema, order, file_rows)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        year = F.coalesce(F.year(preset.LOAD_TIME_COL), F.lit(0))
+        write_batch(batch.withColumn("year", year), f"{state}/arrivals", batch_id, ["year"])
+        full = T.StructType([*stream.schema.fields, T.StructField("year", T.IntegerType())])
+        arrived = batch.sparkSession.read.schema(full).parquet(f"{state}/arrivals/batch_id={batch_id}")
+        for (delivery,) in arrived.select("year").distinct().orderBy("year").collect():
+            store.add(arrived.where(F.col("year") == delivery), delivery)
+
+    run_until_caught_up(stream, process, f"{state}/checkpoint")
+    return store, columns
+
+
+def catalogue_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and yearly delivery: the records it added, and those the table held right after it.
+
+    The latter are counted in the store as of that delivery.
+    """
+    store, _ = keep_catalogue(spark, tables_dir, workspace.stream_state_path(spark, tables_dir, "catalogue_store"))
+    keys = [F.col(TABLE_COL).alias("table_name"), F.col(DELIVERY).alias("delivery_year")]
+    added = workspace.save(store.read(spark).groupBy(*keys).agg(F.count("*").alias("new_records")), tables_dir, "deliveries")
+    held = added.withColumn("records", F.lit(0).cast("long")).drop("new_records").limit(0)
+    for (year,) in added.select("delivery_year").distinct().collect():
+        state = store.read(spark, upto=year).groupBy(keys[0]).agg(F.count("*").alias("records"))
+        held = held.unionByName(state.withColumn("delivery_year", F.lit(year)))
+    return workspace.save(added.join(held, ["table_name", "delivery_year"]), tables_dir, "catalogue_states")
