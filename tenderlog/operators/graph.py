@@ -22,18 +22,21 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     (parent steps to the root) and in_cycle; root and depth are null for
     nodes in or leading into a cycle.
     """
-    state = parents.select(
+    moved = parents.select(
         "node",
         F.col("parent").alias("anc"),
         F.lit(1).cast("long").alias("steps"),
         F.lit(False).alias("done"),
     ).checkpoint(eager=True)
-    n_nodes = state.count()
+    n_nodes = moved.count()
+    # Nodes that have arrived stay where they were written; only the others are written again.
+    open_ = ~F.col("done") & (F.col("steps") <= n_nodes)
+    settled = moved.where(~open_)
     while True:
-        active = state.where(~F.col("done") & (F.col("steps") <= n_nodes))
+        active = moved.where(open_)
         if active.isEmpty():
             break
-        look = state.select(
+        look = settled.unionByName(active).select(
             F.col("node").alias("anc"),
             F.col("anc").alias("next_anc"),
             F.col("steps").alias("next_steps"),
@@ -44,9 +47,9 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
             F.when(F.col("next_anc").isNull(), F.col("anc")).otherwise(F.col("next_anc")).alias("anc"),
             (F.col("steps") + F.coalesce(F.col("next_steps"), F.lit(0))).alias("steps"),
             (F.col("next_anc").isNull() | F.coalesce(F.col("next_done"), F.lit(False))).alias("done"),
-        )
-        settled = state.where(F.col("done") | (F.col("steps") > n_nodes))
-        state = settled.unionByName(moved).checkpoint(eager=True)
+        ).checkpoint(eager=True)
+        settled = settled.unionByName(moved.where(~open_))
+    state = settled
     cyc = ~F.col("done")
     return state.select(
         "node",

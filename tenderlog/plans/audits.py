@@ -84,61 +84,33 @@ def profile_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_text_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event time column: distinct rows with a readable, missing or unreadable time.
 
-    Each table is deduplicated once and all its time columns are counted in
-    one aggregate.  The unreadable rows are kept as a quarantine table in the
-    shared folder.
+    Each table is deduplicated once. Its time values are counted by column, with
+    each unreadable one in a group of its own, so the counts and the quarantine of
+    unreadable values, a table in the shared folder, come from one small result.
     """
     by_table: dict[str, list[tuple[str, str]]] = {}
     for table, col, activity in preset.EVENT_SOURCES:
         by_table.setdefault(table, []).append((col, activity))
-    frames, bad = [], []
+    column = ["table_name", "column_name", "event_name"]
+    values = []
     for table, cols in by_table.items():
-        df = dedup_rows(load_table(spark, tables_dir, table))
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        per_col = []
-        for i, (col, activity) in enumerate(cols):
-            t = F.col(col)
-            readable = parse_event_time(t).isNotNull()
-            aggs += [
-                F.count_if(t.isNull()).alias(f"m{i}"),
-                F.count_if(readable).alias(f"r{i}"),
-                F.count_if(time_has_clock(t)).alias(f"w{i}"),
-                F.count_if(t.isNotNull() & ~readable).alias(f"u{i}"),
-            ]
-            per_col.append(
-                F.struct(
-                    F.lit(col).alias("column_name"),
-                    F.lit(activity).alias("event_name"),
-                    F.col(f"m{i}").alias("missing"),
-                    F.col(f"r{i}").alias("readable"),
-                    F.col(f"w{i}").alias("with_time"),
-                    F.col(f"u{i}").alias("unreadable"),
-                )
-            )
-            bad.append(
-                df.where(t.isNotNull() & ~readable).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    F.col(preset.CASE_COL).alias("case_id"),
-                    t.alias("time_text"),
-                )
-            )
-        frames.append(
-            df.agg(*aggs)
-            .select("rows", F.inline(F.array(*per_col)))
-            .select(
-                F.lit(table).alias("table_name"),
-                "column_name",
-                "event_name",
-                "rows",
-                "missing",
-                "readable",
-                "with_time",
-                "unreadable",
-            )
-        )
-    workspace.save(profile.union_all(bad), tables_dir, "quarantine_time_text")
-    return profile.union_all(frames)
+        named = lambda col, activity: [F.lit(x).alias(name) for x, name in zip((table, col, activity), column)]
+        each = [F.struct(*named(*c), F.col(preset.CASE_COL).alias("case_id"), F.col(c[0]).alias("time_text")) for c in cols]
+        values.append(dedup_rows(load_table(spark, tables_dir, table)).select(F.inline(F.array(*each))))
+    text = F.col("time_text")
+    readable = parse_event_time(text).isNotNull()
+    bad = F.when(text.isNotNull() & ~readable, F.struct("case_id", "time_text")).alias("bad")
+    counts = {"rows": F.count("*"), "missing": F.count_if(text.isNull()), "readable": F.count_if(readable), "with_time": F.count_if(time_has_clock(text))}
+    found = profile.union_all(values).groupBy(*column, bad).agg(*[n.alias(c) for c, n in counts.items()])
+    found = workspace.save(found, tables_dir, "time_text_counts")
+    unreadable = F.col("bad").isNotNull()
+    each = F.explode(F.array_repeat("bad", F.col("rows").cast("int"))).alias("bad")
+    workspace.save(found.where(unreadable).select(*column[:2], each).select(*column[:2], "bad.*"), tables_dir, "quarantine_time_text")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    sources = spark.createDataFrame(preset.EVENT_SOURCES, column)
+    return sources.join(found, column, "left").groupBy(*column).agg(
+        *[total(c).alias(c) for c in counts], total(F.when(unreadable, F.col("rows"))).alias("unreadable")
+    )
 
 
 def orphan_lifecycle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
