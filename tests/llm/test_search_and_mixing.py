@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlog.llm import topk
 from tenderlog.llm.mixing import mix_sources, source_rates
 from tenderlog.llm.sharding import assign_shards, fill_table
 from tenderlog.llm.topk import best, scores, top_scores
@@ -32,6 +34,24 @@ def test_top_scores_match_all_products(spark):
     assert top_scores(table.limit(0), table).collect() == []
 
 
+def test_copies_of_queries_are_never_broadcast(spark):
+    table = spark.range(200).selectExpr("id AS vec_id", "array(double(id), 1.0) AS embedding")
+    found = top_scores(table, table.where("vec_id % 20 = 0"), k=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20
+
+
+def test_matches_of_many_blocks_are_merged(monkeypatch):
+    rng = np.random.default_rng(3)
+    blocks = [topk._pack(np.arange(i, i + 40), rng.integers(-3, 3, (40, 4))) for i in range(0, 400, 40)]
+    pairs = pa.RecordBatch.from_pydict({"asked": blocks[:2] * 10, "block": [b for b in blocks for _ in (0, 1)]})
+    ranked = lambda: topk.highest(*(np.concatenate([b[c].to_numpy() for b in topk._search(iter([pairs]), 3)]) for c in range(3)), 3)
+    whole = ranked()
+    assert len(whole[0]) == 80 * 3 == sum(b.num_rows for b in topk._search(iter([pairs]), 3))
+    monkeypatch.setattr(topk, "HELD", 100)
+    assert all((a == b).all() for a, b in zip(whole, ranked()))
+
+
 def test_every_vector_of_a_repeated_id_is_ranked(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, [2.0, 0.0]), (1, [9.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
