@@ -1,11 +1,13 @@
 """XES documents: valid alone, and nothing changes on the way through them."""
 
 import datetime as dt
+import os
 import tempfile
 from glob import glob
 from xml.etree import ElementTree
 
 from tenderlog.sources.xes import read_xes, write_xes
+from tenderlog.workspace import shared_dir
 
 COLUMNS = {"event_name": "string", "event_timestamp": "timestamp_ntz", "importo_lotto": "double", "cpv_division": "string", "case_len": "bigint"}
 
@@ -30,6 +32,25 @@ def test_round_trip_of_odd_values(spark):
     assert sorted(c for own in cases for c in own) == ["c0", "c1", "c2", "large"]
 
 
+def test_large_trace_is_read_by_many_tasks(spark):
+    rows = spark.range(3_000).selectExpr("if(id < 2500, 'large', 'c' || id % 7) AS case_id", "id + 1 AS event_index", "'e' || id AS event_name")
+    path = f"{tempfile.mkdtemp(prefix='xes-')}/log"
+    write_xes(rows, path)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        found = read_xes(spark, path, {"event_name": "string"}).orderBy("case_id", "event_index").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    wanted = []
+    for case in sorted({r["case_id"] for r in rows.collect()}):
+        own = [i for i in range(3_000) if case == ("large" if i < 2500 else f"c{i % 7}")]
+        wanted += [(case, k, f"e{i}") for k, i in enumerate(own, 1)]
+    assert list(map(tuple, found)) == wanted
+    pieces = spark.read.parquet(max(glob(f"{shared_dir(spark).removeprefix('file:')}/xes/*"), key=os.path.getmtime))
+    assert pieces.where("case_id IS NULL").select("begin").distinct().count() > 10
+
+
 def test_log_without_events_is_one_document(spark):
     path = f"{tempfile.mkdtemp(prefix='xes-')}/log"
     empty = spark.createDataFrame([], "case_id string, event_index long, event_name string")
