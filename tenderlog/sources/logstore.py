@@ -77,14 +77,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool
     )
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a headered, delimited text table written by :func:`write_delimited` as text."""
+def read_delimited(spark: SparkSession, path: str, sep: str = ";", line_breaks: bool = True) -> DataFrame:
+    """Read a headered, delimited text table written by :func:`write_delimited` as text.
+
+    Without ``line_breaks`` in any value many tasks share a large file; with them one
+    task reads it, since only its beginning tells which breaks are quoted.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
