@@ -171,17 +171,22 @@ def region_cleaning_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_notice_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tenders whose notices disagree on a case attribute, and which attributes change."""
+    """Tenders whose notices disagree on a case attribute, and which attributes change.
+
+    An attribute changes if its least and greatest values differ or only some are
+    null, which needs no copy of the notices for each attribute.
+    """
     from tenderlog.plans.stage_one import clean_tender_notices
 
     attrs = preset.CASE_ATTRIBUTES
     combos = clean_tender_notices(spark, tables_dir).select("cig", *attrs).distinct()
+    differs = lambda a: F.coalesce(F.min(a) != F.max(a), F.lit(False)) | F.count(a).between(1, F.count(F.lit(1)) - 1)
     per = combos.groupBy("cig").agg(
         F.count(F.lit(1)).alias("versions"),
-        *[F.count_distinct(F.struct(a)).alias(f"_d{i}") for i, a in enumerate(attrs)],
+        *[differs(a).alias(f"_d{i}") for i, a in enumerate(attrs)],
     )
     changed = F.filter(
-        F.array(*[F.when(F.col(f"_d{i}") > 1, F.lit(a)) for i, a in enumerate(attrs)]),
+        F.array(*[F.when(F.col(f"_d{i}"), F.lit(a)) for i, a in enumerate(attrs)]),
         lambda x: x.isNotNull(),
     )
     return per.where(F.col("versions") >= 2).select("cig", "versions", changed.alias("changed"))

@@ -44,3 +44,9 @@ def test_time_filter_is_pushed_to_the_scan(spark):
 
     plan = _plan(analytics.planned_contract_months(spark, data_dir("sf0.001")))
     assert "DataFilters" in plan and "data_stipula_contratto" in plan
+
+
+def test_changed_notices_are_found_without_copies_for_each_attribute(spark):
+    from tenderlog.plans import audits
+
+    assert "Expand" not in _plan(audits.changed_notice_cases(spark, data_dir("sf0.001")))
