@@ -27,7 +27,7 @@ def indexed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log with ``event_index``, each row's 1-based position in case order.
 
     Computed once per run (a full range sort of the log) and stored in the
-    shared folder; the position, directly-follows and variant jobs read it.
+    shared folder.
     """
     path = workspace.table_path(spark, tables_dir, "indexed_log")
     if workspace.is_complete(spark, path):
@@ -36,6 +36,20 @@ def indexed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workspace.save(index_within_group(log, "case_id", cases.case_order(), "event_index"), tables_dir, "indexed_log")
 
 
+def indexed_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case, activity, time and position of each row of the stored log, for jobs on the order of activities.
+
+    Time and activity alone decide that order, so the attributes, which make up
+    most of a row, are neither sorted nor moved. Stored like :func:`indexed_log`.
+    """
+    path = workspace.table_path(spark, tables_dir, "indexed_steps")
+    if workspace.is_complete(spark, path):
+        schema = StructType([f for f in LOG_SCHEMA if f.name in ("case_id", "event_name", TIME)])
+        return spark.read.schema(schema.add("event_index", LongType())).parquet(path)
+    steps = stored_log(spark, tables_dir).select("case_id", "event_name", TIME)
+    return workspace.save(index_within_group(steps, "case_id", cases.case_order([]), "event_index"), tables_dir, "indexed_steps")
+
+
 def sorted_log_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of the stage-one log with its position within its case."""
     cols = [f.name for f in LOG_SCHEMA.fields]
@@ -58,7 +72,7 @@ def directly_follows_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Consecutive rows are paired by an equi-join on (case, position), which
     spreads even the largest case evenly over the join's partitions.
     """
-    idx = indexed_log(spark, tables_dir).select("case_id", "event_index", "event_name")
+    idx = indexed_steps(spark, tables_dir).select("case_id", "event_index", "event_name")
     a = idx.select("case_id", "event_index", F.col("event_name").alias("from_event"))
     b = idx.select(
         "case_id",
@@ -79,7 +93,7 @@ def trace_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     (position, activity) pairs, which are combined before the shuffle.  Only one
     case of each variant then has its list built in a row.
     """
-    idx = indexed_log(spark, tables_dir).select("case_id", "event_index", "event_name")
+    idx = indexed_steps(spark, tables_dir).select("case_id", "event_index", "event_name")
     digests = [F.bit_xor(F.xxhash64(F.lit(i), "event_index", "event_name")).alias(f"_h{i}") for i in (1, 2)]
     per_case = idx.groupBy("case_id").agg(F.count(F.lit(1)).alias("_n"), *digests)
     variants = per_case.groupBy("_n", "_h1", "_h2").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlog import preset, workspace
 from tenderlog.operators.conformance import deviations
 from tenderlog.operators.history import BLOCK_ROWS, with_history
-from tenderlog.plans.analytics import TIME, indexed_log
+from tenderlog.plans.analytics import TIME, indexed_steps
 
 
 def dependencies(log: DataFrame, activities: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -58,7 +58,7 @@ def dependencies(log: DataFrame, activities: list[str], block_rows: int = BLOCK_
 
 def process_dependency_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct, looping and distant dependencies between the activities of the stage-one log."""
-    return dependencies(indexed_log(spark, tables_dir), preset.ACTIVITY_ORDER)
+    return dependencies(indexed_steps(spark, tables_dir), preset.ACTIVITY_ORDER)
 
 
 #: The expected lifecycle of a tender: activities of each phase, and whether it is required.
@@ -78,7 +78,7 @@ def lifecycle_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A tender still running is held only to the part it has reached.
     """
-    found = deviations(indexed_log(spark, tables_dir), LIFECYCLE)
+    found = deviations(indexed_steps(spark, tables_dir), LIFECYCLE)
     return found.withColumn("fitness", 1 - F.col("deviations") / F.col("events"))
 
 
@@ -139,7 +139,7 @@ def next_step_forecast(spark: SparkSession, tables_dir: str, before: str = "2021
     The table ``next_step_quality`` in the shared folder has the share of right
     forecasts, and that of always naming the most usual follower.
     """
-    found = workspace.save(forecast_steps(indexed_log(spark, tables_dir), preset.ACTIVITY_ORDER, before), tables_dir, "next_steps")
+    found = workspace.save(forecast_steps(indexed_steps(spark, tables_dir), preset.ACTIVITY_ORDER, before), tables_dir, "next_steps")
     right = lambda guess: F.avg(F.coalesce(F.col(guess) == F.col("next_event"), F.lit(False)).cast("int"))
     quality = found.where("next_event IS NOT NULL").agg(
         F.count("*").alias("rows"), right("predicted").alias("forecast_right"), right("usual").alias("usual_right")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogue_fixture import write_catalogue
-from tenderlog.plans import stage_one, stage_three, stage_two
+from tenderlog.plans import analytics, stage_one, stage_three, stage_two
 
 # Invented notices, awards and completions; each case pins one rule of the jobs.
 NOTICE_ROWS = [
@@ -76,6 +76,14 @@ def test_stage_one(spark, golden):
     assert log.where("case_id = '004'").orderBy("event_timestamp").first().event_name == "TENDER_NOTICE"
 
 
+def test_steps_are_put_in_order_without_attributes(spark, golden):
+    steps = analytics.indexed_steps(spark, golden)
+    assert set(steps.columns) == {"case_id", "event_name", "event_timestamp", "event_index"}
+    columns = ["case_id", "event_index", "event_name", "event_timestamp"]
+    found = sorted(map(tuple, steps.select(columns).collect()))
+    assert found and found == sorted(map(tuple, analytics.indexed_log(spark, golden).select(columns).collect()))
+
+
 def test_stage_two(spark, golden):
     sub = stage_two.select_listed_cases(spark, golden)
     assert sub.count() == 16
