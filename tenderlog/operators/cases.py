@@ -70,17 +70,23 @@ def sort_log(log: DataFrame) -> DataFrame:
     return log.orderBy(*log_order())
 
 
-def case_start_stats(events: DataFrame) -> DataFrame:
-    """Per case: number of events and the name of its first event in case order.
+def cases_starting_with(events: DataFrame, activity: str) -> DataFrame:
+    """Cases whose first event in case order is ``activity``, with their number of events.
 
-    Two aggregates with map-side combine; a hot case costs one partial row per
-    map task, not a skewed task.
+    Only times and counts are aggregated, before the shuffle and without sorting;
+    a hot case costs one partial row per map task, not a skewed task.
     """
-    first = F.min(F.struct(F.col(TIME), activity_rank(), F.col("event_name")))
-    return events.groupBy("case_id").agg(
+    name, rank, own = F.col("event_name"), activity_rank(), activity_rank(F.lit(activity))
+    earlier = (rank < own) | ((rank == own) & (name < activity))
+    least = lambda holds: F.min(F.when(holds, F.col(TIME)))
+    found = events.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("case_len"),
-        first.getField("event_name").alias("first_event"),
+        least(name == activity).alias("_own"),
+        least(earlier).alias("_earlier"),
+        least(~earlier & (name != activity)).alias("_later"),
     )
+    before = F.coalesce(F.col("_earlier") <= F.col("_own"), F.lit(False)) | F.coalesce(F.col("_later") < F.col("_own"), F.lit(False))
+    return found.where(F.col("_own").isNotNull() & ~before).select("case_id", "case_len")
 
 
 def fill_notice_versions(notices: DataFrame, attributes: list[str] | None = None) -> DataFrame:
@@ -104,35 +110,14 @@ def fill_notice_versions(notices: DataFrame, attributes: list[str] | None = None
     return notices.select(*others, *filled, F.lead(TIME).over(w).alias("next_time"))
 
 
-def version_keys(attributes: list[str] | None = None) -> list[str]:
-    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
-    return [f"_k{i}" for i in range(len(attrs))]
-
-
-def notice_versions(notices: DataFrame, attributes: list[str] | None = None) -> DataFrame:
-    """Distinct notice events per case, with their raw attributes kept as keys.
+def notice_versions(notices: DataFrame) -> DataFrame:
+    """Distinct notice events per case and how many ``copies`` of each there are.
 
     Copies of a notice (rows that differ only in columns the log does not
     carry, such as the load time) collapse here, in an aggregate with
     map-side combine, so the fill window never sees them.
     """
-    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
-    keys = [F.col(a).alias(k) for a, k in zip(attrs, version_keys(attrs))]
-    others = [c for c in notices.columns if c not in attrs]
-    return notices.select(*others, *keys, *attrs).distinct()
-
-
-def attach_versions(notices: DataFrame, filled_versions: DataFrame, attributes: list[str] | None = None) -> DataFrame:
-    """Give every notice event the filled attributes of its version (null-safe key join)."""
-    attrs = preset.CASE_ATTRIBUTES if attributes is None else attributes
-    keys = version_keys(attrs)
-    n = notices.select("case_id", TIME, *[F.col(a).alias(k) for a, k in zip(attrs, keys)]).alias("n")
-    v = filled_versions.alias("v")
-    cond = (F.col("n.case_id") == F.col("v.case_id")) & (F.col(f"n.{TIME}") == F.col(f"v.{TIME}"))
-    for k in keys:
-        cond = cond & F.col(f"n.{k}").eqNullSafe(F.col(f"v.{k}"))
-    cols = [c for c in filled_versions.columns if c not in keys and c != "next_time"]
-    return n.join(v, cond).select(*[F.col(f"v.{c}") for c in cols])
+    return notices.groupBy(*notices.columns).agg(F.count(F.lit(1)).cast("int").alias("copies"))
 
 
 def governing_intervals(filled_notices: DataFrame) -> DataFrame:
@@ -197,15 +182,13 @@ def assemble_log(
     """
     excluded = preset.EXCLUDED_REGIONS if excluded_regions is None else excluded_regions
     cols = ["case_id", "event_name", TIME]
-    stats = case_start_stats(notice_events.select(*cols).unionByName(other_events.select(*cols)))
-    kept = cut(stats.where(F.col("first_event") == F.lit(start_activity)).select("case_id", "case_len"))
+    kept = cut(cases_starting_with(notice_events.select(*cols).unionByName(other_events.select(*cols)), start_activity))
 
     kept_notices = notice_events.join(kept, "case_id")
     kept_others = other_events.join(kept, "case_id")
     filled_versions = cut(fill_notice_versions(notice_versions(kept_notices)))
-    keys = version_keys()
-    intervals = governing_intervals(filled_versions).drop(*keys)
-    filled_notices = attach_versions(kept_notices, filled_versions)
+    intervals = governing_intervals(filled_versions).drop("copies")
+    filled_notices = filled_versions.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     filled_others = attach_filled_attributes(other_events.drop("case_len"), intervals)
 
     out_cols = preset.LOG_COLUMNS
@@ -227,7 +210,7 @@ def case_bounds(log: DataFrame) -> DataFrame:
 
 def case_endpoints(log: DataFrame) -> DataFrame:
     """First and last activity of each case in case order."""
-    o = order_struct()
+    o = order_struct([])
     return (
         log.where(F.col("case_id").isNotNull())
         .groupBy("case_id")

@@ -23,21 +23,25 @@ from tenderlog.functions import (
     presence_flag,
     recode_contract_type,
 )
-from tenderlog.sources.catalogue import dedup_rows
+from tenderlog.sources.catalogue import dedup_keeping, dedup_rows, row_digest
 
 EVENT_COLUMNS = ["case_id", "event_name", "event_timestamp"] + preset.CASE_ATTRIBUTES
 _ATTR_TYPES = {"importo_lotto": "double"}
 
 
-def clean_notices(notices: DataFrame) -> DataFrame:
+def clean_notices(notices: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct notice rows with literal cleaning and two derived attributes.
 
     Deduplication comes first, so rows that only become equal through cleaning
     stay separate.  ``cpv_division`` is the product code's first two
     characters and ``accordo_quadro`` flags a framework-agreement parent.
+
+    With ``columns`` only these are kept, and a digest stands for the rest of
+    each row while repeated rows are dropped, so long texts are not moved.
     """
-    return (
-        dedup_rows(notices)
+    digest = row_digest(notices)
+    cleaned = (
+        (dedup_rows(notices) if columns is None else notices.withColumns(digest))
         .withColumn("settore", clean_sector("settore"))
         .withColumn("sezione_regionale", normalize_region("sezione_regionale"))
         .withColumn(
@@ -48,6 +52,7 @@ def clean_notices(notices: DataFrame) -> DataFrame:
         .withColumn("cpv_division", code_prefix("cod_cpv", 2))
         .withColumn("accordo_quadro", presence_flag("cig_accordo_quadro"))
     )
+    return cleaned if columns is None else dedup_rows(cleaned.select(*columns, *digest)).drop(*digest)
 
 
 def filter_in(df: DataFrame, conditions: dict[str, list[str]]) -> DataFrame:
@@ -148,12 +153,17 @@ def union_events(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def distinct_sources(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each event table reduced to its distinct rows; notices also cleaned."""
-    out = {}
-    for name, df in tables.items():
-        out[name] = clean_notices(df) if name == preset.NOTICES else dedup_rows(df)
-    return out
+def distinct_sources(tables: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Each event table reduced to its distinct rows; notices also cleaned.
+
+    With ``columns``, only the tables named there, each with these columns alone.
+    """
+    if columns is None:
+        return {name: clean_notices(df) if name == preset.NOTICES else dedup_rows(df) for name, df in tables.items()}
+    return {
+        name: clean_notices(tables[name], kept) if name == preset.NOTICES else dedup_keeping(tables[name], kept)
+        for name, kept in columns.items()
+    }
 
 
 def raw_events(

@@ -6,7 +6,7 @@ conformance) read the stored log; the lifecycle reports read the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,6 +14,7 @@ from tenderlog import preset, workspace
 from tenderlog.functions import duration_units, parse_event_time
 from tenderlog.operators import cases, events
 from tenderlog.operators.durations import months
+from tenderlog.operators.history import BLOCK_ROWS
 from tenderlog.operators.ordering import index_within_group
 from tenderlog.plans.stage_one import clean_tender_notices, stored_log
 from tenderlog.sources.catalogue import dedup_ignoring, dedup_rows, load_table
@@ -23,17 +24,28 @@ TIME = "event_timestamp"
 TYPE = "oggetto_principale_contratto"
 
 
+def _positions(log: DataFrame, order: list[Column], task_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``event_index`` to rows that carry their ``case_len``.
+
+    Cases of up to ``task_rows`` events are numbered whole, in one shuffle; only
+    longer ones, if there are any, are cut across tasks.
+    """
+    short = F.coalesce(F.col("case_len") <= task_rows, F.lit(False))
+    whole = log.where(short).withColumn("event_index", F.row_number().over(Window.partitionBy("case_id").orderBy(*order)).cast("long"))
+    long = log.where(~short)
+    return whole if long.isEmpty() else whole.unionByName(index_within_group(long, "case_id", order, "event_index"))
+
+
 def indexed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log with ``event_index``, each row's 1-based position in case order.
 
-    Computed once per run (a full range sort of the log) and stored in the
-    shared folder.
+    Computed once per run and stored in the shared folder.
     """
     path = workspace.table_path(spark, tables_dir, "indexed_log")
     if workspace.is_complete(spark, path):
         return spark.read.schema(StructType([*LOG_SCHEMA, StructField("event_index", LongType())])).parquet(path)
     log = stored_log(spark, tables_dir)
-    return workspace.save(index_within_group(log, "case_id", cases.case_order(), "event_index"), tables_dir, "indexed_log")
+    return workspace.save(_positions(log, cases.case_order()), tables_dir, "indexed_log")
 
 
 def indexed_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +58,8 @@ def indexed_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     if workspace.is_complete(spark, path):
         schema = StructType([f for f in LOG_SCHEMA if f.name in ("case_id", "event_name", TIME)])
         return spark.read.schema(schema.add("event_index", LongType())).parquet(path)
-    steps = stored_log(spark, tables_dir).select("case_id", "event_name", TIME)
-    return workspace.save(index_within_group(steps, "case_id", cases.case_order([]), "event_index"), tables_dir, "indexed_steps")
+    steps = stored_log(spark, tables_dir).select("case_id", "event_name", TIME, "case_len")
+    return workspace.save(_positions(steps, cases.case_order([])).drop("case_len"), tables_dir, "indexed_steps")
 
 
 def sorted_log_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,9 @@ def stored_events(
     lost executor recomputes from here, not from the sources.
     """
     if force or not workspace.is_complete(spark, staged_events_path(spark, tables_dir, settings)):
-        src = distinct_sources(spark, tables_dir)
-        settings.check(src)
+        settings.check(distinct_sources(spark, tables_dir))
+        tables = load_catalogue(spark, tables_dir, preset.EVENT_TABLES)
+        src = events.distinct_sources(tables, settings.event_columns())
         found = events.classify_times(src, settings.cohort, settings.event_sources)
         workspace.save(found, tables_dir, settings.table("staged_events"), "kind")
     staged = read_staged(spark, tables_dir, settings)

@@ -37,6 +37,13 @@ class Settings:
             return name
         return f"{name}-{hashlib.sha1(repr(self).encode()).hexdigest()[:12]}"
 
+    def event_columns(self) -> dict[str, list[str]]:
+        """Columns of each event table (cleaned notices) that its events and the cohort need, each once."""
+        found = {preset.NOTICES: [preset.CASE_COL, *preset.CASE_ATTRIBUTES, *self.cohort]}
+        for table, column, _ in self.event_sources:
+            found.setdefault(table, [preset.CASE_COL]).append(column)
+        return {table: list(dict.fromkeys(columns)) for table, columns in found.items()}
+
     def check(self, tables: dict[str, DataFrame]) -> None:
         """Raise ValueError for unknown tables and columns, or if no notice can start a case."""
         for table, column, _ in self.event_sources:

@@ -56,3 +56,16 @@ def test_top_k_per_group_matches_full_ranking(spark):
         "rank_no <= 10"
     )
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_positions_are_the_same_for_short_and_long_cases(spark):
+    from tenderlog.operators.cases import case_order
+    from tenderlog.plans.analytics import _positions
+
+    rows = [(f"c{i % 3}" if i % 5 else "long", f"2020-01-{i % 28 + 1:02} 00:00:{i:02}", "AWARDS") for i in range(60)]
+    log = spark.createDataFrame(rows, "case_id string, t string, event_name string")
+    log = log.select("case_id", F.col("t").cast("timestamp_ntz").alias("event_timestamp"), "event_name")
+    log = log.join(log.groupBy("case_id").agg(F.count("*").alias("case_len")), "case_id")
+    places = [{tuple(r) for r in _positions(log, case_order([]), n).collect()} for n in (1, 14, 1000)]
+    assert places[0] == places[1] == places[2]
+    assert sorted(r[-1] for r in places[0] if r[0] == "long") == list(range(1, 13))

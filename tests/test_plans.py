@@ -50,3 +50,25 @@ def test_changed_notices_are_found_without_copies_for_each_attribute(spark):
     from tenderlog.plans import audits
 
     assert "Expand" not in _plan(audits.changed_notice_cases(spark, data_dir("sf0.001")))
+
+
+def test_first_rows_and_case_starts_are_found_without_sorting_the_log(spark):
+    from tenderlog.operators import cases
+
+    log = stage_one.stored_log(spark, data_dir("sf0.001"))
+    assert "Sort" not in _plan(cases.cases_starting_with(log.drop("case_len"), "TENDER_NOTICE"))
+    # What is sorted has gone through a hash aggregate, which leaves about one row for each case.
+    plan = _plan(cases.first_row_values(log, ["importo_lotto"]))
+    assert plan.index("HashAggregate") > plan.rindex("SortAggregate")
+
+
+def test_long_texts_are_not_moved_to_drop_repeated_notices(spark):
+    from tenderlog.operators import events
+    from tenderlog.settings import DEFAULT
+    from tenderlog.sources.catalogue import load_table
+
+    notices = load_table(spark, data_dir("sf0.001"), "tender_notices")
+    kept = events.clean_notices(notices, DEFAULT.event_columns()["tender_notices"])
+    assert "oggetto_lotto" not in _plan(kept).split("Exchange")[0]
+    whole = events.clean_notices(notices).select(*kept.columns)
+    assert kept.exceptAll(whole).isEmpty() and whole.exceptAll(kept).isEmpty()
