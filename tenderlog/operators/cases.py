@@ -244,9 +244,33 @@ def first_event_values(log: DataFrame, attributes: list[str] | None = None) -> D
     return log.groupBy("case_id").agg(*aggs)
 
 
-def first_row_values(log: DataFrame, cols: list[str]) -> DataFrame:
-    """Per case, the values of ``cols`` on its first row in case order."""
-    first = F.min(F.struct(order_struct().alias("o"), *[F.col(c) for c in cols]))
-    return log.groupBy("case_id").agg(first.alias("_f")).select(
-        "case_id", *[F.col("_f").getField(c).alias(c) for c in cols]
+def _time_and_rank() -> Column:
+    """A number that grows with the time (of the years 0 to 9999), then with the activity's rank."""
+    t = F.col(TIME)
+    seconds = F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return micros * (len(preset.ACTIVITY_ORDER) + 2) + activity_rank()
+
+
+def first_row_values(
+    log: DataFrame, cols: list[str], least: dict[str, Column] | None = None, greatest: dict[str, Column] | None = None
+) -> DataFrame:
+    """Per case, the values of ``cols`` on its first row in case order.
+
+    ``least`` and ``greatest`` add the smallest and largest value that an
+    expression has on any row of the case. The attributes of a case seldom
+    change, so its rows are first reduced to one for each state of them, by
+    numbers alone and without sorting; only these are compared as case order asks.
+    """
+    least, greatest = least or {}, greatest or {}
+    states = ["case_id", *preset.CASE_ATTRIBUTES, *[c for c in cols if c not in (*preset.CASE_ATTRIBUTES, TIME)]]
+    unranked = F.when(~F.col("event_name").isin(preset.ACTIVITY_ORDER), F.col("event_name"))
+    extremes = [*[F.min(c).alias(c) for c in least], *[F.max(c).alias(c) for c in greatest]]
+    rows = log.select(*states, TIME, _time_and_rank().alias("_at"), unranked.alias("_name"), *[v.alias(c) for c, v in (least | greatest).items()])
+    found = rows.groupBy(*states, "_name").agg(F.min("_at").alias("_at"), F.min(TIME).alias(TIME), *extremes)
+    ties = [x for a in preset.CASE_ATTRIBUTES for x in (F.col(a).isNull(), F.col(a))]
+    order = F.struct("_at", "_name", *[x.alias(f"v{i}") for i, x in enumerate(ties)])
+    first = F.min(F.struct(order.alias("o"), *cols))
+    return found.groupBy("case_id").agg(first.alias("_f"), *extremes).select(
+        "case_id", *[F.col("_f").getField(c).alias(c) for c in cols], *least, *greatest
     )

@@ -132,12 +132,8 @@ def cohort_summary_by_year_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 def award_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months from the notice to the first award per contract type, over cases with an award."""
-    log = stored_log(spark, tables_dir)
-    per_case = log.groupBy("case_id").agg(
-        F.min(TIME).alias("s"),
-        F.min(F.when(F.col("event_name") == "AWARDS", F.col(TIME))).alias("a"),
-        F.min(F.struct(cases.order_struct().alias("o"), F.col(TYPE))).getField(TYPE).alias(TYPE),
-    )
+    awarded = F.when(F.col("event_name") == "AWARDS", F.col(TIME))
+    per_case = cases.first_row_values(stored_log(spark, tables_dir), [TYPE], least={"s": F.col(TIME), "a": awarded})
     lags = per_case.where(F.col("a").isNotNull() & F.col(TYPE).isNotNull()).withColumn(
         "units", duration_units("s", "a")
     )
@@ -279,11 +275,9 @@ def subcontract_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     that of the case's first row.  Columns: oggetto_principale_contratto,
     cases, mean_lag, median_lag, max_lag (months, unrounded).
     """
-    log = stored_log(spark, tables_dir)
-    per_case = log.groupBy("case_id").agg(
-        F.min(F.when(F.col("event_name") == "CONTRACT_START", F.col(TIME))).alias("c"),
-        F.min(F.when(F.col("event_name") == "SUBCONTRACTS", F.col(TIME))).alias("a"),
-        F.min(F.struct(cases.order_struct().alias("o"), F.col(TYPE))).getField(TYPE).alias(TYPE),
+    when = lambda activity: F.when(F.col("event_name") == activity, F.col(TIME))
+    per_case = cases.first_row_values(
+        stored_log(spark, tables_dir), [TYPE], least={"c": when("CONTRACT_START"), "a": when("SUBCONTRACTS")}
     )
     lags = per_case.where(
         F.col("c").isNotNull() & F.col("a").isNotNull() & (F.col("a") >= F.col("c")) & F.col(TYPE).isNotNull()

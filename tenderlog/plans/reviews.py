@@ -76,11 +76,9 @@ def running_tenders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     long tenders cost no more than short ones. The sums then run over the calendar
     of each region, which has one row for each month.
     """
-    first = F.min(F.struct(cases.order_struct().alias("o"), F.col(REGION).alias("region"))).getField("region")
-    month = lambda t: F.trunc(t.cast("date"), "month")
-    spans = stored_log(spark, tables_dir).groupBy("case_id").agg(
-        first.alias("region"), month(F.min(TIME)).alias("s"), month(F.max(TIME)).alias("e")
-    )
+    month = F.trunc(F.col(TIME).cast("date"), "month")
+    spans = cases.first_row_values(stored_log(spark, tables_dir), [REGION], least={"s": month}, greatest={"e": month})
+    spans = spans.withColumnRenamed(REGION, "region")
     moves = F.inline(
         F.array(
             F.struct(F.col("s").alias("month"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
