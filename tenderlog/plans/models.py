@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlog import preset, workspace
+from tenderlog.functions import duration_units
 from tenderlog.operators import cases
-from tenderlog.operators.durations import case_duration_units, months
+from tenderlog.operators.durations import months
 from tenderlog.plans.stage_one import stored_log
 
 CATEGORICAL = [
@@ -32,15 +33,17 @@ HOLD_OUT_PERCENT = 20
 
 def case_examples(log: DataFrame) -> DataFrame:
     """One row per case: first-row attributes, log amount, completion flag and duration."""
-    first = cases.first_row_values(log, CATEGORICAL + ["importo_lotto", "event_timestamp"])
-    done = log.groupBy("case_id").agg(
-        F.bool_or(F.col("event_name") == preset.END_ACTIVITY).alias("completed")
+    time = F.col("event_timestamp")
+    found = cases.first_row_values(
+        log.where(F.col("case_id").isNotNull()),
+        CATEGORICAL + ["importo_lotto", "event_timestamp"],
+        least={"start_time": time},
+        greatest={"end_time": time, "completed": F.col("event_name") == preset.END_ACTIVITY},
     )
-    dur = case_duration_units(log).select("case_id", months("units").alias("duration_months"))
     amount = F.col("importo_lotto")
     return (
-        first.join(done, "case_id")
-        .join(dur, "case_id")
+        found.withColumn("duration_months", months(duration_units("start_time", "end_time")))
+        .drop("start_time", "end_time")
         .withColumn("log_amount", F.log1p(F.when(amount > 0, amount).otherwise(F.lit(0.0))))
         .withColumn("notice_year", F.year("event_timestamp").cast("double"))
         .withColumn("bucket", F.pmod(F.xxhash64("case_id"), F.lit(100)))
