@@ -1,7 +1,8 @@
 """A store of catalogue records that takes deliveries and keeps every earlier state readable.
 
 Rows are only ever added, each with the number of its delivery, so a state is all
-rows up to that number, however often files were merged since. After each delivery
+rows up to that number, however often files were merged since. Deliveries that
+arrive together are taken in one pass. After it
 the newest folders are merged as long as the one before them is at most twice as
 large: what remains is a few folders, each over twice the size of all later ones,
 and files of a set number of rows.
@@ -15,15 +16,22 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenderlog import workspace
 
 DELIVERY = "_delivery"
-FILE_ROWS = 2_000_000
+#: Rows of a file. One task sorts and writes them, so this also bounds its memory.
+FILE_ROWS = 500_000
+
+
+def held_after(delivery: int | Column) -> Column:
+    """Whether a store held a row right after ``delivery``."""
+    return F.col(DELIVERY) <= delivery
 
 
 class DeliveryStore:
@@ -35,6 +43,7 @@ class DeliveryStore:
         self.order = order
         self.file_rows = file_rows
         self._made: set[str] = set()
+        self._listed: dict[int, list[tuple[str, int]]] = {}
 
     def _snapshots(self, spark: SparkSession) -> list[int]:
         """Numbers of the complete snapshots, oldest first."""
@@ -50,8 +59,10 @@ class DeliveryStore:
         numbers = self._snapshots(spark)
         if not numbers:
             return []
-        rows = spark.read.schema("place int, folder string, rows long").parquet(f"{self.path}/snapshots/{numbers[-1]}").collect()
-        return [(r["folder"], r["rows"]) for r in sorted(rows)]
+        if numbers[-1] not in self._listed:  # a complete snapshot never changes
+            rows = spark.read.schema("place int, folder string, rows long").parquet(f"{self.path}/snapshots/{numbers[-1]}").collect()
+            self._listed = {numbers[-1]: [(r["folder"], r["rows"]) for r in sorted(rows)]}
+        return list(self._listed[numbers[-1]])
 
     def _open(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:
@@ -61,7 +72,7 @@ class DeliveryStore:
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """All rows, or those the store held right after delivery ``upto``."""
         rows = self._open(spark, [f for f, _ in self.folders(spark)])
-        return rows if upto is None else rows.where(F.col(DELIVERY) <= upto)
+        return rows if upto is None else rows.where(held_after(upto))
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
@@ -76,13 +87,22 @@ class DeliveryStore:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
             self._made.discard(name)
 
-    def add(self, rows: DataFrame, delivery: int) -> int:
-        """Take the rows that this delivery does not hold yet, nulls being equal; returns their number."""
-        spark, columns = rows.sparkSession, self.schema.names[:-1]
-        held = self.read(spark).where(F.col(DELIVERY) == delivery)
-        both = held.select(*columns, F.lit(False).alias("_new")).unionByName(rows.select(*columns, F.lit(True).alias("_new")))
-        new = both.groupBy(*columns).agg(F.bool_and("_new").alias("_new")).where("_new")
-        arrived = self._write(new.select(*columns, F.lit(delivery).alias(DELIVERY)))
+    def add(self, rows: DataFrame, delivery: int | Column) -> int:
+        """Take the rows that their delivery does not hold yet, nulls being equal; returns their number.
+
+        ``delivery`` is the number of the one delivery that ``rows`` are, or tells each row's.
+        """
+        spark, columns = rows.sparkSession, self.schema.names
+        new = rows.withColumn(DELIVERY, delivery if isinstance(delivery, Column) else F.lit(delivery)).select(*columns)
+        if self.folders(spark):
+            numbers = [n for (n,) in new.select(DELIVERY).distinct().collect()]
+            held = self.read(spark).where(F.col(DELIVERY).isin(numbers))
+            both = held.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+            # Most rows differ, so they are moved first and compared in small shares.
+            new = both.repartition(*columns).groupBy(*columns).agg(F.bool_and("_new").alias("_new")).where("_new")
+        else:
+            new = new.repartition(*columns).distinct()
+        arrived = self._write(new.select(*columns))
         number = self._open(spark, [arrived]).count()
         if number:
             kept, merged, size = self.folders(spark), [arrived], number
@@ -97,3 +117,16 @@ class DeliveryStore:
             self._drop(spark, merged)
         self._drop(spark, [arrived])
         return number
+
+
+class TableStores:
+    """One :class:`DeliveryStore` for each of several tables, so that no row carries the columns of another table."""
+
+    def __init__(self, stores: dict[str, DeliveryStore], name: str):
+        self.stores = stores
+        self.name = name
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The rows of all tables, as of delivery ``upto`` if given; the column ``name`` tells the table of each."""
+        tables = [s.read(spark, upto).withColumn(self.name, F.lit(t)) for t, s in self.stores.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

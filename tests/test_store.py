@@ -72,3 +72,12 @@ def test_stored_tables_equal_the_catalogue_after_a_restart(spark):
         given = spark.read.parquet(f"{src}/{table}.parquet").distinct()
         assert kept.count() == given.count()
         assert kept.exceptAll(given).isEmpty()
+
+
+def test_deliveries_that_arrive_together_are_stored_in_one_pass(spark, monkeypatch):
+    write, written = DeliveryStore._write, []
+    monkeypatch.setattr(DeliveryStore, "_write", lambda self, rows: written.append(rows.columns) or write(self, rows))
+    store, columns = jobs.keep_catalogue(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="kept-"))
+    assert store.read(spark).select(DELIVERY).distinct().count() > 2
+    assert len(written) == 2 * len(columns)  # once as they arrive and once merged, with a table's own columns only
+    assert sorted(written) == sorted([*own, DELIVERY] for own in columns.values() for _ in range(2))
