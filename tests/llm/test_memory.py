@@ -26,3 +26,11 @@ def test_full_memories_change_no_result(monkeypatch):
     monkeypatch.setattr(textcnn, "KNOWN", 50)
     monkeypatch.setattr(tokens, "KNOWN_WORDS", 50)
     assert results() == expected
+
+
+def test_forms_of_a_word_are_remembered_once():
+    encode = tokens.Encoder(tokens.read_vocabulary())
+    before = len(encode._known)
+    once, many = encode(pa.array(["tender", "Tender tender. TENDER, tender"]))
+    assert len(encode._known) == before + 1
+    assert many.count(once[:-4]) == 4
