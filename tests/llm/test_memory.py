@@ -1,6 +1,7 @@
 """What workers remember about words changes the speed of a job, never its result."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,25 @@ def test_full_memories_change_no_result(monkeypatch):
     assert results() == expected
 
 
+def held_by(read, texts):
+    """Bytes that stay in use after reading some texts."""
+    tracemalloc.start()
+    for text in texts:
+        read(text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    return held
+
+
 def test_forms_of_a_word_are_remembered_once():
     encode = tokens.Encoder(tokens.read_vocabulary())
     before = len(encode._known)
     once, many = encode(pa.array(["tender", "Tender tender. TENDER, tender"]))
     assert len(encode._known) == before + 1
     assert many.count(once[:-4]) == 4
+
+
+def test_classifier_remembers_words_in_little_memory():
+    read = textcnn.Reader()
+    texts = [" ".join(f"w{i:x}x{k:x}" for k in range(1000)) for i in range(40)]  # made up for the test
+    assert held_by(lambda t: read([t]), texts) < 40_000 * 200
