@@ -51,3 +51,9 @@ def test_classifier_remembers_words_in_little_memory():
     read = textcnn.Reader()
     texts = [" ".join(f"w{i:x}x{k:x}" for k in range(1000)) for i in range(40)]  # made up for the test
     assert held_by(lambda t: read([t]), texts) < 40_000 * 200
+
+
+def test_tagger_remembers_a_bounded_number_of_words():
+    tag = tagger.Decoder(tagger.Tagger(np.zeros((4, tagger.SPACE, 3)) + [100.0, 0, 0], np.zeros((3, 3))))
+    texts = [" ".join(f"w{i:x}x{k:x}" for k in range(5000)) for i in range(30)]  # made up for the test
+    assert held_by(tag.spans, texts) < 25e6
